@@ -57,10 +57,26 @@ def schema_of(name: str) -> T.StructType:
 class TableSet:
     """Stored tables as lists of Parquet locations, with a folder that writes go to.
 
-    ``append`` adds new files under ``<write_root>/<name>``; ``overwrite`` replaces
-    the table by a single written location. Reads see every location of a table.
+    ``append`` writes one batch as ``<write_root>/<name>/batch=<id>``. The batch
+    folder is written in overwrite mode, so a retried batch replaces its own
+    earlier attempt and is never added twice. ``overwrite`` replaces the table by a
+    single new location; the rows written must not be read from that location.
+    Reads see every location of a table.
     """
 
+    @classmethod
+    def resume(
+        cls, spark: SparkSession, snapshot_root: str, write_root: str, names: list[str]
+    ) -> TableSet:
+        """The table set of an earlier run in ``write_root``, found again after a restart."""
+        from airlint.session import path_exists
+
+        tables = cls.from_snapshot(spark, snapshot_root, write_root, names)
+        for n in names:
+            if path_exists(spark, tables.target(n)):
+                tables.locations[n].append(tables.target(n))
+        return tables
+
     spark: SparkSession
     write_root: str
     locations: dict[str, list[str]] = field(default_factory=dict)
@@ -71,28 +87,34 @@ class TableSet:
     ) -> TableSet:
         return cls(spark, write_root, {n: [table_path(snapshot_root, n)] for n in names})
 
-    def has(self, name: str) -> bool:
-        return bool(self.locations.get(name))
-
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, without_batch: str | None = None) -> DataFrame:
+        """All rows of a table; ``without_batch`` leaves out one appended batch, so a
+        retried load step sees the table as it was before its own first attempt."""
         paths = self.locations.get(name) or []
         if not paths:
             return empty_table(self.spark, name)
-        return read_parquet(self.spark, paths, name)
+        frames = []
+        for p in paths:
+            df = self.spark.read.parquet(p)
+            if without_batch is not None and "batch" in df.columns:
+                df = df.where(F.col("batch") != without_batch)
+            frames.append(conform(df, _SCHEMAS[name]))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def target(self, name: str) -> str:
         return f"{self.write_root.rstrip('/')}/{name}"
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, batch: str) -> None:
         target = self.target(name)
-        conform(rows, _SCHEMAS[name]).write.mode("append").parquet(target)
+        conform(rows, _SCHEMAS[name]).write.mode("overwrite").parquet(f"{target}/batch={batch}")
         paths = self.locations.setdefault(name, [])
         if target not in paths:
             paths.append(target)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        target = self.target(name)
-        if target in (self.locations.get(name) or []):
-            raise ValueError(f"{name} would overwrite a location it reads from")
+        target = f"{self.target(name)}/batch=full"
         conform(rows, _SCHEMAS[name]).write.mode("overwrite").parquet(target)
         self.locations[name] = [target]
