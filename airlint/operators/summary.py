@@ -10,7 +10,7 @@ which is far smaller than routes whenever triples repeat.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlint.operators.checks import any_null, parent_flags
@@ -32,7 +32,18 @@ def anomaly_counts(
 ) -> DataFrame:
     """One row: rows of each orphan check and of incomplete routes, and the number of
     duplicate groups. Empty results count 0."""
-    triples = triple_counts(routes)
+    return anomaly_counts_of_triples(
+        triple_counts(routes), airports, airlines, duplicate_null_keys
+    )
+
+
+def anomaly_counts_of_triples(
+    triples: DataFrame,
+    airports: DataFrame,
+    airlines: DataFrame,
+    duplicate_null_keys: str = "keep",
+) -> DataFrame:
+    """The five basic counts from route counts per triple (column ``_rows``)."""
     flagged = parent_flags(
         triples,
         [
@@ -58,9 +69,8 @@ def anomaly_counts(
     )
 
 
-def source_counts(routes: DataFrame, null_keys: str = "keep") -> DataFrame:
+def source_counts(triples: DataFrame, null_keys: str = "keep") -> DataFrame:
     """Routes per source airport, summed from the triple counts."""
-    triples = triple_counts(routes)
     if null_keys == "drop":
         triples = triples.where(F.col("Source_airport_ID").isNotNull())
     return triples.groupBy("Source_airport_ID").agg(
@@ -68,9 +78,9 @@ def source_counts(routes: DataFrame, null_keys: str = "keep") -> DataFrame:
     )
 
 
-def outlier_total(routes: DataFrame, null_keys: str = "keep") -> DataFrame:
+def outlier_total(triples: DataFrame, null_keys: str = "keep") -> DataFrame:
     """One row: the number of source airports flagged by the sigma test."""
-    flagged = sigma_outliers(source_counts(routes, null_keys), "total_routes")
+    flagged = sigma_outliers(source_counts(triples, null_keys), "total_routes")
     return flagged.agg(F.count(F.lit(1)).cast("bigint").alias("outlier_airports"))
 
 
@@ -87,16 +97,22 @@ def stack_summary(counts: DataFrame, outliers: DataFrame) -> DataFrame:
     ).select("Anomaly_Type", F.col("Count").cast("bigint").alias("Count"))
 
 
+def anomaly_summary_of_triples(
+    triples: DataFrame, airports: DataFrame, airlines: DataFrame, file_rules: bool = False
+) -> DataFrame:
+    null_keys = "drop" if file_rules else "keep"
+    return stack_summary(
+        anomaly_counts_of_triples(triples, airports, airlines, duplicate_null_keys=null_keys),
+        outlier_total(triples, null_keys),
+    )
+
+
 def anomaly_summary(
     routes: DataFrame, airports: DataFrame, airlines: DataFrame, file_rules: bool = False
 ) -> DataFrame:
     """The six-row summary. ``file_rules`` counts duplicates and outliers without null
     keys, as a summary built straight from delivered files does."""
-    null_keys = "drop" if file_rules else "keep"
-    return stack_summary(
-        anomaly_counts(routes, airports, airlines, duplicate_null_keys=null_keys),
-        outlier_total(routes, null_keys),
-    )
+    return anomaly_summary_of_triples(triple_counts(routes), airports, airlines, file_rules)
 
 
 def summary_series(summary: DataFrame) -> DataFrame:
@@ -104,8 +120,6 @@ def summary_series(summary: DataFrame) -> DataFrame:
 
     The summary has six rows, so one ordered window over it is cheap.
     """
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.asc_nulls_last("Count"), F.asc("Anomaly_Type"))
     return summary.select(
         F.row_number().over(order).cast("bigint").alias("position"), "Anomaly_Type", "Count"

@@ -191,3 +191,24 @@ def assign_route_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = enforce_foreign_keys_routes(spark, data_dir).select("file_name", "line_no")
     after = max_id(read_table(spark, data_dir, "routes"), "Route_ID")
     return assign_ids(accepted, "Route_ID", after).select("Route_ID", "file_name", "line_no")
+
+
+def _merge(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    from airlint.session import new_run_dir
+    from airlint.sources.tables import TableSet
+
+    tables = TableSet.from_snapshot(spark, data_dir, new_run_dir(spark, f"merge_{table}"), [table])
+    accepted = _enforced_parents(spark, data_dir, table).accepted
+    tables.append(table, accepted.select(*TABLES[table].names), "merge")
+    return tables.read(table)
+
+
+def merge_airports_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored airports unchanged plus the feed airports the primary key admits, written
+    as a new batch of the airports table."""
+    return _merge(spark, data_dir, "airports")
+
+
+def merge_airlines_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored airlines unchanged plus the feed airlines the primary key admits."""
+    return _merge(spark, data_dir, "airlines")

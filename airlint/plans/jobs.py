@@ -246,3 +246,28 @@ def full_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return result["run"]
     return spark.createDataFrame([], "Anomaly_Type string, Count bigint, Run_Timestamp string, "
                                      "Run_ID string")
+
+
+def export_check_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each basic and window check result as headered CSV, read it back with the
+    same schema and report per check the rows written and whether they round-trip."""
+    from airlint.sources.results import same_rows
+
+    out = new_run_dir(spark, "export_check_csv")
+    n = _stored(spark, data_dir)
+    builders = {**basic_check_builders(n), **window_check_builders(n)}
+    parts = []
+    for name, build in builders.items():
+        result = build()
+        path = f"{out}/{name}"
+        written = write_result(result, path, "csv")
+        back = read_result(spark, path, result.schema, "csv")
+        parts.append(
+            same_rows(result, back).select(
+                F.lit(name).alias("check"), F.lit(written).cast("bigint").alias("written"),
+                "rows", "round_trip_equal")
+        )
+    outcome = parts[0]
+    for p in parts[1:]:
+        outcome = outcome.unionByName(p)
+    return outcome

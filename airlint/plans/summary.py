@@ -169,3 +169,35 @@ SELECT Anomaly_Type, Count, '2025-01-15 12:00:00' AS Run_Timestamp,
        '20250115T120000Z' AS Run_ID
 FROM ({ANOMALY_SUMMARY_SQL}) s
 """
+
+
+def _detail_sizes_sql() -> str:
+    from airlint.plans import checks as K
+    from airlint.plans import ranking as R
+
+    details = {
+        "missing_source_airports": K.MISSING_SOURCE_AIRPORTS_SQL,
+        "missing_destination_airports": K.MISSING_DESTINATION_AIRPORTS_SQL,
+        "missing_airlines": K.MISSING_AIRLINES_SQL,
+        "duplicate_routes": K.DUPLICATE_ROUTES_SQL,
+        "incomplete_routes": K.INCOMPLETE_ROUTES_SQL,
+        "outlier_airports": R.OUTLIER_AIRPORTS_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS t, (SELECT COUNT(*) FROM ({sql}) x) AS n"
+        for name, sql in details.items()
+    )
+
+
+CHECK_CONSISTENCY_AUDIT_SQL = f"""
+WITH s AS ({ANOMALY_SUMMARY_SQL}), d AS ({_detail_sizes_sql()}),
+o AS (
+  SELECT COUNT(*) AS n FROM routes r
+  WHERE (r.Airline_ID IS NULL OR r.Source_airport_ID IS NULL OR r.Destination_airport_ID IS NULL)
+    AND EXISTS (SELECT 1 FROM airports a WHERE a.Airport_ID = r.Source_airport_ID)
+    AND EXISTS (SELECT 1 FROM airports a WHERE a.Airport_ID = r.Destination_airport_ID)
+    AND EXISTS (SELECT 1 FROM airlines a WHERE a.Airline_ID = r.Airline_ID))
+SELECT s.Anomaly_Type, s.Count AS summary_count, d.n AS detail_rows, s.Count = d.n AS matches,
+       (SELECT n FROM o) AS incomplete_outside
+FROM s JOIN d ON d.t = s.Anomaly_Type
+"""

@@ -7,6 +7,7 @@ every executor, so nothing here depends on a machine-local path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own scratch
+        # folder is reachable by all of its executor threads.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airlint-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
