@@ -82,3 +82,8 @@ def assert_same(df, con, sql: str):
     want = duck_rows(con, sql)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+@pytest.fixture(scope="session")
+def data_root_dir():
+    return data_root()
