@@ -1,9 +1,9 @@
 """Writing check results and reading them back.
 
 Results are written as folders of part files, never collected to the driver.
-Comma-separated output quotes with ``"`` and doubles inner quotes, keeps blanks
-and writes null as an empty field and empty text as ``""``, so a read with the
-same declared schema gives back the same rows.
+Comma-separated output quotes with ``"`` and doubles inner quotes, keeps blanks,
+writes null as ``\\N`` (the null token of the delivered files) and empty text as
+``""``, so a read with the same declared schema gives back the same rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
