@@ -7,56 +7,60 @@ n counts with sum S and sum of squares Q exactly when
 
 Both sides are whole numbers, so the test is decided without rounding; doubles
 misjudge values that sit exactly on the bound, such as counts [1, 1, 1, 1, 6].
-The square of the gap can exceed 38 digits when tables are very large, so it is
-compared in two base-10^20 limbs: exact for gaps below 10^27 and bounds below
-10^38.
+Once n, S and Q are known, the test is equivalent to two whole-number cut-offs
+on x, found with an integer square root, so rows are filtered with plain
+``bigint`` comparisons inside generated code.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_E10 = "10000000000"
-_E20 = "CAST(100000000000000000000 AS DECIMAL(38,0))"
-
-
-def _whole(c: str) -> str:
-    return f"CAST({c} AS DECIMAL(38,0))"
-
-
-def _limbs(value: str) -> tuple[str, str]:
-    high = _whole(f"({value}) div {_E20}")
-    return high, f"(({value}) - {high} * {_E20})"
-
-
-def outside_sigma_band(x: str, n: str, s: str, q: str, k: int = 2) -> Column:
-    """True when column ``x`` is strictly more than ``k`` population deviations from the mean.
-
-    ``n``, ``s`` and ``q`` name columns holding the number of counts, their sum and
-    their sum of squares.
-    """
-    gap = f"abs({_whole(n)} * {_whole(x)} - {_whole(s)})"
-    bound = f"({k * k} * ({_whole(n)} * {_whole(q)} - {_whole(s)} * {_whole(s)}))"
-    # gap = g1 * 10^10 + g0, so gap^2 = g1^2 * 10^20 + (2*g1*g0*10^10 + g0^2).
-    g1 = _whole(f"({gap}) div {_E10}")
-    g0 = f"(({gap}) - {g1} * {_E10})"
-    cross = f"(2 * {g1} * {g0} * {_E10} + {g0} * {g0})"
-    cross_high, cross_low = _limbs(cross)
-    square_high = f"({g1} * {g1} + {cross_high})"
-    bound_high, bound_low = _limbs(bound)
-    return F.expr(
-        f"({square_high} > {bound_high}) OR "
-        f"({square_high} = {bound_high} AND {cross_low} > {bound_low})"
-    )
-
-
-def mean(n: Column, s: Column) -> Column:
-    return s.cast("double") / n.cast("double")
-
 
-def population_deviation(n: Column, s: Column, q: Column) -> Column:
-    """sqrt(n*Q - S^2) / n, with the spread computed exactly before the square root."""
-    whole = "DECIMAL(38,0)"
-    spread = (n.cast(whole) * q.cast(whole) - s.cast(whole) * s.cast(whole)).cast("double")
-    return F.sqrt(spread) / n.cast("double")
+@dataclass(frozen=True)
+class SigmaBand:
+    """Counts below ``low_max + 1`` or above ``high_min - 1`` are flagged."""
+
+    n: int
+    s: int
+    q: int
+    k: int = 2
+
+    @property
+    def spread(self) -> int:
+        return self.n * self.q - self.s * self.s
+
+    @property
+    def high_min(self) -> int | None:
+        """The smallest flagged count above the mean (None when nothing can be)."""
+        if self.n == 0:
+            return None
+        # n*x - S > isqrt(k^2 * spread)  <=>  (n*x - S)^2 > k^2 * spread, for n*x - S >= 0
+        return (self.s + math.isqrt(self.k * self.k * self.spread)) // self.n + 1
+
+    @property
+    def low_max(self) -> int | None:
+        """The largest flagged count below the mean."""
+        if self.n == 0:
+            return None
+        bound = self.s - math.isqrt(self.k * self.k * self.spread)
+        # S - n*x > isqrt(...)  <=>  n*x < bound  <=>  x <= ceil(bound / n) - 1
+        return -((-bound) // self.n) - 1
+
+    def mean(self) -> float | None:
+        return float(self.s) / float(self.n) if self.n else None
+
+    def deviation(self) -> float | None:
+        return math.sqrt(float(self.spread)) / float(self.n) if self.n else None
+
+    def flags(self, x: Column) -> Column:
+        if self.n == 0:
+            return F.lit(False)
+        return (x >= F.lit(self.high_min)) | (x <= F.lit(self.low_max))
+
+    def is_flagged(self, x: int) -> bool:
+        return (self.n * x - self.s) ** 2 > self.k * self.k * self.spread

@@ -49,11 +49,22 @@ def latest_run(history: DataFrame) -> DataFrame:
 
 
 def deltas(history: DataFrame) -> DataFrame:
-    """Each distinct (run, type, count) with the count of the same type in the previous run."""
+    """Each distinct (run, type, count) with the count of the same type in the nearest
+    earlier Run_Timestamp.
+
+    When an earlier stamp holds several distinct rows of the type (a run logged twice
+    with different values), the one with the greatest Run_ID, then greatest Count,
+    nulls last, stands for that stamp.
+    """
     rows = history.select("Run_Timestamp", "Run_ID", "Anomaly_Type", "Count").distinct()
+    pick = Window.partitionBy("Anomaly_Type", "Run_Timestamp").orderBy(
+        F.desc_nulls_last("Run_ID"), F.desc_nulls_last("Count"))
+    per_stamp = rows.withColumn("_pick", F.row_number().over(pick)).where("_pick = 1")
     previous = F.lag("Count").over(Window.partitionBy("Anomaly_Type").orderBy("Run_Timestamp"))
-    return rows.withColumn("previous_count", previous).withColumn(
-        "change", F.col("Count") - F.col("previous_count")
+    prior = per_stamp.select("Anomaly_Type", "Run_Timestamp", previous.alias("previous_count"))
+    return rows.join(prior, ["Anomaly_Type", "Run_Timestamp"]).select(
+        "Run_Timestamp", "Run_ID", "Anomaly_Type", "Count", "previous_count",
+        (F.col("Count") - F.col("previous_count")).alias("change"),
     )
 
 

@@ -81,26 +81,42 @@ def enforce_primary_key(parsed: DataFrame, key: str, stored: DataFrame) -> Keyed
     return KeyedLoad(accepted, rejected)
 
 
-def _unmatched_keys(child: DataFrame, fk: str, parent_keys: DataFrame) -> DataFrame:
-    used = child.select(F.col(fk).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return used.join(parent_keys.select(F.col(parent_keys.columns[0]).alias("_key")),
-                     "_key", "left_anti")
-
-
 def flag_unmatched(
     child: DataFrame, refs: Sequence[tuple[str, DataFrame, str]]
 ) -> DataFrame:
     """Add, per (fk, parent keys, flag), a flag true when ``fk`` is non-null and matches
-    no parent key."""
-    out = child
-    for i, (fk, parent_keys, flag) in enumerate(refs):
-        bad = _unmatched_keys(child, fk, parent_keys).select(
-            F.col("_key").alias(f"_bad_{i}"), F.lit(True).alias(f"_hit_{i}")
+    no parent key.
+
+    The distinct non-null keys of all references are gathered in one aggregate pass
+    over the child and checked against the parents once; only the unmatched keys,
+    usually a short list, are joined back to the child rows. Adaptive execution
+    broadcasts that list when its measured size allows, so the child is not
+    shuffled. A parent used by several references is read once.
+    """
+    used = child.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("ref"), F.col(fk).cast("bigint").alias("key"))
+                      for i, (fk, _, _) in enumerate(refs)])
+        ).alias("k")
+    ).select("k.ref", "k.key").where(F.col("key").isNotNull()).distinct()
+    by_parent: dict[int, tuple[DataFrame, list[int]]] = {}
+    for i, (_, parent, _) in enumerate(refs):
+        by_parent.setdefault(id(parent), (parent, []))[1].append(i)
+    known = None
+    for parent, ref_ids in by_parent.values():
+        keys = parent.select(
+            F.explode(F.array(*[F.lit(i) for i in ref_ids])).alias("ref"),
+            F.col(parent.columns[0]).cast("bigint").alias("key"),
         )
+        known = keys if known is None else known.unionByName(keys)
+    unmatched = used.join(known, ["ref", "key"], "left_anti")
+    out = child
+    for i, (fk, _, flag) in enumerate(refs):
+        bad = unmatched.where(F.col("ref") == i).select(
+            F.col("key").alias(f"_bad_{i}"), F.lit(True).alias(f"_hit_{i}"))
         out = out.join(bad, out[fk] == bad[f"_bad_{i}"], "left")
         out = out.withColumn(flag, F.coalesce(f"_hit_{i}", F.lit(False))).drop(
-            f"_bad_{i}", f"_hit_{i}"
-        )
+            f"_bad_{i}", f"_hit_{i}")
     return out
 
 

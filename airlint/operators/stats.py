@@ -2,9 +2,10 @@
 
 Counting is a grouped aggregate, so Spark combines partial counts on the map side
 and a hot key costs one small row per partition, not a skewed task. Whole-table
-statistics come from a one-row aggregate read as a scalar subquery, and global
-ranks from a histogram of the counts, so neither moves all groups into a single
-partition.
+statistics are one aggregate row (number of groups, sum, sum of squares) that
+Spark combines from per-partition partial sums; its three whole numbers become
+literals of the row-level plan. Global ranks come from a histogram of the counts.
+Neither moves all groups into a single partition.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlint.functions.stats import mean, outside_sigma_band, population_deviation
+from airlint.functions.stats import SigmaBand
 
 WHOLE = T.DecimalType(38, 0)
 
@@ -44,22 +45,24 @@ def global_stats(counts: DataFrame, value: str) -> DataFrame:
     )
 
 
+def sigma_band(counts: DataFrame, value: str, k: int = 2) -> SigmaBand:
+    """Compute n, sum and sum of squares of ``value`` in one aggregate (an action)."""
+    row = global_stats(counts, value).first()
+    return SigmaBand(int(row["n"]), int(row["s"]), int(row["q"]), k)
+
+
 def with_global_stats(
-    counts: DataFrame, value: str, avg_name: str = "avg_routes", std_name: str = "std_routes"
+    counts: DataFrame,
+    value: str,
+    avg_name: str = "avg_routes",
+    std_name: str = "std_routes",
+    band: SigmaBand | None = None,
 ) -> DataFrame:
-    """Attach the mean and population deviation of ``value`` over all rows to every row.
-
-    The statistics are one aggregate row, read back as a scalar subquery: Spark runs
-    it once and the group counts stay partitioned as they are.
-    """
-    stats = global_stats(counts, value)
-    st = stats.select(F.struct("n", "s", "q").alias("st")).scalar()
-    n, s, q = st.getField("n"), st.getField("s"), st.getField("q")
+    """Attach the mean and population deviation of ``value`` over all rows to every row."""
+    band = band or sigma_band(counts, value)
     return counts.withColumns(
-        {"_n": n, "_s": s, "_q": q}
-    ).withColumns(
-        {avg_name: mean(F.col("_n"), F.col("_s")),
-         std_name: population_deviation(F.col("_n"), F.col("_s"), F.col("_q"))}
+        {avg_name: F.lit(band.mean()).cast("double"),
+         std_name: F.lit(band.deviation()).cast("double")}
     )
 
 
@@ -72,10 +75,10 @@ def sigma_outliers(
 ) -> DataFrame:
     """Rows whose ``value`` lies strictly more than ``k`` population deviations from
     the mean of all rows, decided exactly. Outliers stay in the statistics."""
-    flagged = with_global_stats(counts, value, avg_name, std_name).where(
-        outside_sigma_band(value, "_n", "_s", "_q", k)
+    band = sigma_band(counts, value, k)
+    return with_global_stats(counts, value, avg_name, std_name, band).where(
+        band.flags(F.col(value))
     )
-    return flagged.drop("_n", "_s", "_q")
 
 
 def rank_by_count(

@@ -50,11 +50,16 @@ WHERE Run_Timestamp = (SELECT max(Run_Timestamp) FROM validation_history)
 """
 
 HISTORY_DELTAS_SQL = """
-WITH d AS (SELECT DISTINCT Run_Timestamp, Run_ID, Anomaly_Type, Count FROM validation_history)
-SELECT Run_Timestamp, Run_ID, Anomaly_Type, Count,
-       lag(Count) OVER (PARTITION BY Anomaly_Type ORDER BY Run_Timestamp) AS previous_count,
-       Count - lag(Count) OVER (PARTITION BY Anomaly_Type ORDER BY Run_Timestamp) AS change
-FROM d
+WITH d AS (SELECT DISTINCT Run_Timestamp, Run_ID, Anomaly_Type, Count FROM validation_history),
+p AS (SELECT Anomaly_Type, Run_Timestamp, Count FROM d
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY Anomaly_Type, Run_Timestamp
+                                 ORDER BY Run_ID DESC NULLS LAST, Count DESC NULLS LAST) = 1),
+l AS (SELECT Anomaly_Type, Run_Timestamp,
+             lag(Count) OVER (PARTITION BY Anomaly_Type ORDER BY Run_Timestamp) AS previous_count
+      FROM p)
+SELECT d.Run_Timestamp, d.Run_ID, d.Anomaly_Type, d.Count, l.previous_count,
+       d.Count - l.previous_count AS change
+FROM d JOIN l USING (Anomaly_Type, Run_Timestamp)
 """
 
 HISTORY_RUN_STATUS_SQL = """

@@ -7,10 +7,13 @@ replayed after a restart from the query checkpoint therefore rewrites exactly it
 own output: no line is lost or counted twice.
 
 State is kept as versions of feed lines: batch ``e`` writes the lines it brings,
-newer than any earlier version, under ``lines/batch=e``. The current version of
-a line is its latest received_at over all batches. Joins of a batch with earlier
-state first restrict the state to the lines of the batch, which is bounded by the
-trigger size and broadcast.
+newer than any earlier version, under ``lines/batch=e``, partitioned by file name.
+The current version of a line is its latest received_at over all batches. A
+batch looks up earlier versions by joining the state with its own (file_name,
+line_no) keys, which are bounded by the trigger size and broadcast; dynamic
+partition pruning then reads only the state folders of the files the batch
+touches. The highest Route_ID handed out so far is kept in a one-row file per
+batch, so no batch scans the whole state for it.
 """
 
 from __future__ import annotations
@@ -89,6 +92,10 @@ class RouteIngest:
     def lines_path(self) -> str:
         return f"{self.root}/lines"
 
+    @property
+    def high_water_path(self) -> str:
+        return f"{self.root}/high_water"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_lines(latest_delivery(batch), ROUTES).select(
@@ -100,11 +107,12 @@ class RouteIngest:
             prior = _current(earlier.join(touched, LINE), ["Route_ID"]).select(
                 *LINE, F.col("received_at").alias("_prior_at"), "Route_ID"
             )
-            used = earlier.agg(F.max("Route_ID")).scalar()
         else:
             prior = spark.createDataFrame([], "file_name string, line_no bigint, "
                                               "_prior_at timestamp_ntz, Route_ID bigint")
-            used = F.lit(None).cast("bigint")
+        marks = _batches(spark, self.high_water_path, before=batch_id)
+        used = (marks.agg(F.max("high_water")).scalar() if marks is not None
+                else F.lit(None).cast("bigint"))
         incoming = parsed.join(prior, LINE, "left").where(
             F.col("_prior_at").isNull() | (F.col("received_at") > F.col("_prior_at"))
         )
@@ -126,8 +134,13 @@ class RouteIngest:
         ).withColumn(
             "accepted", ~(F.col("bad_airline") | F.col("bad_source") | F.col("bad_destination"))
         )
-        flagged.write.mode("overwrite").parquet(f"{self.lines_path}/batch={batch_id}")
-        flagged.where(~F.col("accepted") | F.col("malformed")).select(
+        flagged.write.mode("overwrite").partitionBy("file_name").parquet(
+            f"{self.lines_path}/batch={batch_id}")
+        written = spark.read.parquet(f"{self.lines_path}/batch={batch_id}")
+        written.agg(
+            F.greatest(F.max("Route_ID"), F.coalesce(used, F.lit(0))).alias("high_water")
+        ).write.mode("overwrite").parquet(f"{self.high_water_path}/batch={batch_id}")
+        written.where(~F.col("accepted") | F.col("malformed")).select(
             *LINE, "line", "malformed", "bad_airline", "bad_source", "bad_destination"
         ).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
 
@@ -196,8 +209,8 @@ class SummaryKeeper:
                 + ", ".join(f"_prior_{k} bigint" for k in ROUTE_KEYS))
         newer = parsed.join(prior, LINE, "left").where(
             F.col("_prior_at").isNull() | (F.col("received_at") > F.col("_prior_at")))
-        newer.select(*LINE, *ROUTE_KEYS, "received_at").write.mode("overwrite").parquet(
-            f"{self.root}/lines/batch={batch_id}")
+        newer.select(*LINE, *ROUTE_KEYS, "received_at").write.mode("overwrite").partitionBy(
+            "file_name").parquet(f"{self.root}/lines/batch={batch_id}")
         added = newer.select(*ROUTE_KEYS, F.lit(1).alias("_d"))
         removed = newer.where(F.col("_prior_at").isNotNull()).select(
             *[F.col(f"_prior_{k}").alias(k) for k in ROUTE_KEYS], F.lit(-1).alias("_d"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlint.functions.parse import parse_decimal, parse_whole_int, split_fields, strip_trailing_cr
+from airlint.functions.stats import SigmaBand
 from airlint.operators.sequence import number_rows
 from airlint.operators.stats import rank_by_count, sigma_outliers, top_by_count
 
@@ -35,22 +36,24 @@ def test_sigma_edge_cases(spark, counts, flagged):
     assert spark_flags(spark, counts) == flagged
 
 
-def test_values_on_the_bound_are_never_flagged(spark):
-    rows = []
+def test_values_on_the_bound_are_never_flagged():
     for a in range(1, 41):
         for b in range(1, 41):
             if a != b:
-                rows += [(f"{a}-{b}", a)] * 4 + [(f"{a}-{b}", b)]
-    df = spark.createDataFrame(rows, "grp string, c bigint")
-    # Each group [a, a, a, a, b] puts b exactly on the two-sigma bound.
-    from airlint.operators.stats import global_stats
-    from airlint.functions.stats import outside_sigma_band
-
-    stats = df.groupBy("grp").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("q"))
-    flagged = df.join(stats, "grp").where(outside_sigma_band("c", "n", "s", "q"))
-    assert flagged.count() == 0
-    assert global_stats(df, "c").count() == 1
+                # [a, a, a, a, b] puts b exactly on the two-sigma bound.
+                band = SigmaBand(5, 4 * a + b, 4 * a * a + b * b)
+                assert not band.is_flagged(b)
+                assert not (b >= band.high_min or b <= band.low_max)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=10**12), min_size=1, max_size=12),
+       st.integers(min_value=1, max_value=4))
+def test_cutoffs_equal_the_exact_inequality(counts, k):
+    band = SigmaBand(len(counts), sum(counts), sum(c * c for c in counts), k)
+    probes = set(counts) | {band.high_min, band.high_min - 1, band.low_max, band.low_max + 1}
+    for x in probes:
+        assert band.is_flagged(x) == (x >= band.high_min or x <= band.low_max)
 
 
 def test_sigma_exact_for_huge_counts(spark):
