@@ -54,19 +54,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("left_anti", "left_semi"):
         return out
     return out.drop(*[f"_r_{k}" for k in keys])
-
-
-def parent_flags(child: DataFrame, refs: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
-    """Add one boolean column per reference, true when that foreign key matches no parent.
-
-    ``refs`` holds (fk, parent, pk, flag name). A null foreign key is flagged. Each
-    parent is reduced to its distinct keys before the left join, so parent repeats
-    cannot multiply child rows.
-    """
-    out = child
-    for i, (fk, parent, pk, flag) in enumerate(refs):
-        tag = f"_hit_{i}"
-        keys = parent.select(F.col(pk).alias(f"_pk_{i}")).distinct().withColumn(tag, F.lit(True))
-        out = out.join(keys, out[fk] == keys[f"_pk_{i}"], "left").drop(f"_pk_{i}")
-        out = out.withColumn(flag, F.col(tag).isNull()).drop(tag)
-    return out

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlint.operators.checks import any_null, parent_flags
+from airlint.operators.checks import any_null
+from airlint.operators.keys import flag_unmatched
 from airlint.operators.stats import sigma_outliers
 from airlint.schemas import ANOMALY_TYPES
 
@@ -43,15 +44,24 @@ def anomaly_counts_of_triples(
     airlines: DataFrame,
     duplicate_null_keys: str = "keep",
 ) -> DataFrame:
-    """The five basic counts from route counts per triple (column ``_rows``)."""
-    flagged = parent_flags(
+    """The five basic counts from route counts per triple (column ``_rows``).
+
+    A key is missing when it is null or is one of the unmatched key values, which
+    are found in one pass and joined back to the triple table as short lists.
+    """
+    airport_keys = airports.select("Airport_ID")
+    flagged = flag_unmatched(
         triples,
         [
-            ("Source_airport_ID", airports, "Airport_ID", "_ms"),
-            ("Destination_airport_ID", airports, "Airport_ID", "_md"),
-            ("Airline_ID", airlines, "Airline_ID", "_ma"),
+            ("Source_airport_ID", airport_keys, "_bs"),
+            ("Destination_airport_ID", airport_keys, "_bd"),
+            ("Airline_ID", airlines.select("Airline_ID"), "_ba"),
         ],
-    )
+    ).withColumns({
+        "_ms": F.col("Source_airport_ID").isNull() | F.col("_bs"),
+        "_md": F.col("Destination_airport_ID").isNull() | F.col("_bd"),
+        "_ma": F.col("Airline_ID").isNull() | F.col("_ba"),
+    })
     incomplete = any_null(ROUTE_KEYS)
     repeated = F.col("_rows") > 1
     if duplicate_null_keys == "drop":

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlint.operators import checks as C
+from airlint.operators.keys import flag_unmatched
 from airlint.operators.sequence import number_rows
 from airlint.operators.stats import group_counts, sigma_outliers
 from airlint.plans.common import ROUTE_KEYS, network
@@ -115,30 +116,24 @@ QUALIFY COUNT(*) OVER w > 1
 """
 
 
-def _orphan_keys(routes: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
-    """Distinct non-null values of ``fk`` with no parent: usually a short list, so the
-    join that flags routes with it is broadcast at run time."""
-    used = routes.select(F.col(fk).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return used.join(parent.select(F.col(pk).alias("_key")), "_key", "left_anti")
-
-
-def _flag_keys(routes: DataFrame, keys: DataFrame, fk: str, flag: str) -> DataFrame:
-    tagged = keys.withColumn(f"_{flag}", F.lit(True)).withColumnRenamed("_key", f"_k_{flag}")
-    out = routes.join(tagged, routes[fk] == tagged[f"_k_{flag}"], "left")
-    return out.withColumn(flag, F.col(fk).isNull() | F.col(f"_{flag}").isNotNull()).drop(
-        f"_{flag}", f"_k_{flag}"
-    )
-
-
 def check_flags(routes: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Every route with one boolean per check (including the source-outlier test)."""
-    flagged = routes
-    for fk, parent, pk, flag in (
-        ("Source_airport_ID", airports, "Airport_ID", "missing_source"),
-        ("Destination_airport_ID", airports, "Airport_ID", "missing_destination"),
-        ("Airline_ID", airlines, "Airline_ID", "missing_airline"),
-    ):
-        flagged = _flag_keys(flagged, _orphan_keys(routes, parent, fk, pk), fk, flag)
+    """Every route with one boolean per check (including the source-outlier test).
+
+    Unmatched key values of all three references are found in one pass and joined
+    back as short lists; the duplicate triples and outlier airports are grouped
+    aggregates, so hot keys are combined map-side before any row meets them.
+    """
+    airport_keys = airports.select("Airport_ID")
+    flagged = flag_unmatched(
+        routes,
+        [("Source_airport_ID", airport_keys, "_bs"),
+         ("Destination_airport_ID", airport_keys, "_bd"),
+         ("Airline_ID", airlines.select("Airline_ID"), "_ba")],
+    ).withColumns({
+        "missing_source": F.col("Source_airport_ID").isNull() | F.col("_bs"),
+        "missing_destination": F.col("Destination_airport_ID").isNull() | F.col("_bd"),
+        "missing_airline": F.col("Airline_ID").isNull() | F.col("_ba"),
+    }).drop("_bs", "_bd", "_ba")
     dups = C.duplicates(routes, ROUTE_KEYS).select(*ROUTE_KEYS, F.lit(True).alias("duplicate"))
     flagged = C.null_safe_join(flagged, dups, ROUTE_KEYS, "left")
     outliers = sigma_outliers(
@@ -310,3 +305,44 @@ FROM f GROUP BY Airline_ID
 """
 
 ROUTE_COLUMNS = ROUTES.names
+
+
+CODE_REFERENCES = (
+    ("Airline", "Airline_ID", "airlines", "Airline_ID"),
+    ("Source_airport", "Source_airport_ID", "airports", "Airport_ID"),
+    ("Destination_airport", "Destination_airport_ID", "airports", "Airport_ID"),
+)
+
+
+def route_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes whose airline or airport code names neither code of the row their ID
+    references: one row per (route, code column).
+
+    Only routes with a non-null code and an ID that matches a parent are compared;
+    the code must equal the parent's IATA or ICAO text exactly.
+    """
+    n = network(spark, data_dir)
+    parents = {"airports": n.airports, "airlines": n.airlines}
+    out = None
+    for code, fk, parent_name, pk in CODE_REFERENCES:
+        parent = parents[parent_name].select(
+            F.col(pk).alias("parent_id"), F.col("IATA").alias("parent_iata"),
+            F.col("ICAO").alias("parent_icao"))
+        rows = n.routes.select("Route_ID", F.col(code).alias("code"), F.col(fk).alias("parent_id"))
+        found = rows.where(F.col("code").isNotNull()).join(parent, "parent_id").where(
+            ~F.coalesce(F.col("code") == F.col("parent_iata"), F.lit(False))
+            & ~F.coalesce(F.col("code") == F.col("parent_icao"), F.lit(False))
+        ).select("Route_ID", F.lit(code).alias("code_column"), "code", "parent_id",
+                 "parent_iata", "parent_icao")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+ROUTE_CODE_MISMATCHES_SQL = " UNION ALL ".join(
+    f"""
+SELECT r.Route_ID, '{code}' AS code_column, r.{code} AS code, p.{pk} AS parent_id,
+       p.IATA AS parent_iata, p.ICAO AS parent_icao
+FROM routes r JOIN {parent} p ON p.{pk} = r.{fk}
+WHERE r.{code} IS NOT NULL
+  AND r.{code} IS DISTINCT FROM p.IATA AND r.{code} IS DISTINCT FROM p.ICAO
+""" for code, fk, parent, pk in CODE_REFERENCES)

@@ -24,6 +24,7 @@ CASES = [
     (K.route_check_flags, K.ROUTE_CHECK_FLAGS_SQL),
     (K.orphan_reference_counts, K.ORPHAN_REFERENCE_COUNTS_SQL),
     (K.airline_quality_scorecard, K.AIRLINE_QUALITY_SCORECARD_SQL),
+    (K.route_code_mismatches, K.ROUTE_CODE_MISMATCHES_SQL),
     (R.routes_per_airport, R.ROUTES_PER_AIRPORT_SQL),
     (R.routes_per_airline, R.ROUTES_PER_AIRLINE_SQL),
     (R.route_stats, R.ROUTE_STATS_SQL),
