@@ -10,9 +10,10 @@ State is kept as versions of feed lines: batch ``e`` writes the lines it brings,
 newer than any earlier version, under ``lines/batch=e``, partitioned by file name.
 The current version of a line is its latest received_at over all batches. A
 batch looks up earlier versions by joining the state with its own (file_name,
-line_no) keys, which are bounded by the trigger size and broadcast; dynamic
-partition pruning then reads only the state folders of the files the batch
-touches. The highest Route_ID handed out so far is kept in a one-row file per
+line_no) keys, which are bounded by the trigger size (one delivered file per
+batch by default); adaptive execution broadcasts them when their measured size
+allows, and dynamic partition pruning then reads only the state folders of the
+files the batch touches. The highest Route_ID handed out so far is kept in a one-row file per
 batch, so no batch scans the whole state for it.
 """
 
@@ -39,12 +40,17 @@ LINE = ["file_name", "line_no"]
 ROUTE_FILE_COLUMNS = [c.name for c in ROUTES.file_columns]
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A feed as a stream with the file source; ``path`` is a folder or a glob."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A feed as a stream with the file source; ``path`` is a folder or a glob.
+
+    Each micro-batch takes at most ``files_per_batch`` new files, which bounds what
+    one batch joins against the kept state.
+    """
+    return (
+        spark.readStream.schema(FEED_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(path)
+    )
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -102,7 +108,7 @@ class RouteIngest:
             *LINE, *ROUTE_FILE_COLUMNS, "malformed", "line", "received_at"
         )
         earlier = _batches(spark, self.lines_path, before=batch_id)
-        touched = F.broadcast(parsed.select(*LINE))
+        touched = parsed.select(*LINE)
         if earlier is not None:
             prior = _current(earlier.join(touched, LINE), ["Route_ID"]).select(
                 *LINE, F.col("received_at").alias("_prior_at"), "Route_ID"
@@ -200,7 +206,7 @@ class SummaryKeeper:
             *LINE, *ROUTE_KEYS, "received_at")
         earlier = _batches(spark, f"{self.root}/lines", before=batch_id)
         if earlier is not None:
-            prior = _current(earlier.join(F.broadcast(parsed.select(*LINE)), LINE), ROUTE_KEYS)
+            prior = _current(earlier.join(parsed.select(*LINE), LINE), ROUTE_KEYS)
             prior = prior.select(*LINE, F.col("received_at").alias("_prior_at"),
                                  *[F.col(k).alias(f"_prior_{k}") for k in ROUTE_KEYS])
         else:

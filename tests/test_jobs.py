@@ -266,3 +266,16 @@ def test_estimates_within_tolerance(spark):
         p, m = exact[r["check"]], r["sampled_rows"]
         assert m > 0 and r["share"] == r["flagged_rows"] / m
         assert abs(r["share"] - p) <= 4 * math.sqrt(p * (1 - p) / m) + 1 / m
+
+
+def test_a_missing_feed_is_reported_and_the_rest_load(spark):
+    d = sf_dir("sf0.001")
+    feeds = L._feeds(spark, d)
+    feeds["airlines"] = None
+    tables = TableSet.from_snapshot(spark, d, tempfile.mkdtemp(prefix="missing-"), list(L.STEPS))
+    report = L.load_feeds(spark, tables, feeds, "m")
+    status = {s["table"]: s["status"] for s in report.steps}
+    assert status == {"airports": "loaded", "airlines": "missing", "routes": "loaded"}
+    counts = dict(rows(report.counts))
+    assert counts["airlines"] == read_table(spark, d, "airlines").count()
+    assert counts["airports"] > read_table(spark, d, "airports").count()
