@@ -46,3 +46,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+# Session settings for large clusters. Adaptive execution re-plans joins from
+# measured sizes (broadcasting short unmatched-key lists, splitting hot keys) and
+# coalesces the many initial shuffle partitions down to ~256 MB each; scans are
+# split at the same size so each task's input fits comfortably in memory.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, **overrides: str) -> SparkSession.Builder:
+    """Apply ``CLUSTER_CONF`` (and any overrides) to a session builder."""
+    for key, value in {**CLUSTER_CONF, **overrides}.items():
+        builder = builder.config(key, value)
+    return builder
