@@ -168,7 +168,10 @@ def route_enforcement(spark: SparkSession, data_dir: str) -> KeyedLoad:
     airlines = read_table(spark, data_dir, "airlines").select("Airline_ID").unionByName(
         enforce_primary_key_airlines(spark, data_dir).select("Airline_ID")
     )
-    routes = parsed(spark, data_dir, "routes").select("file_name", "line_no", *ROUTE_FILE_COLUMNS)
+    # The parsed lines are read by both passes of the key check, so they are parsed
+    # once and kept in the shared checkpoint folder.
+    routes = parsed(spark, data_dir, "routes").select(
+        "file_name", "line_no", *ROUTE_FILE_COLUMNS).checkpoint(eager=True)
     return enforce_foreign_keys(routes, airports, airlines)
 
 

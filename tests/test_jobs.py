@@ -279,3 +279,26 @@ def test_a_missing_feed_is_reported_and_the_rest_load(spark):
     counts = dict(rows(report.counts))
     assert counts["airlines"] == read_table(spark, d, "airlines").count()
     assert counts["airports"] > read_table(spark, d, "airports").count()
+
+
+def test_repartitioning_changes_nothing(spark):
+    from airlint.operators.summary import anomaly_summary
+
+    n = J._stored(spark, sf_dir("odd"))
+    base = rows(anomaly_summary(n.routes, n.airports, n.airlines))
+    for parts in (1, 3, 17):
+        shuffled = n.routes.repartition(parts, "Route_ID")
+        assert rows(anomaly_summary(shuffled, n.airports.repartition(parts), n.airlines)) == base
+
+
+def test_report_counts_fail_as_null_not_zero(spark):
+    d = sf_dir("sf0.001")
+    n = J._stored(spark, d)
+    # Airports without their key column: only the two airport-orphan counts can fail.
+    broken = Network(n.routes, n.airports.drop("Airport_ID"), n.airlines)
+    summary = {r["Anomaly_Type"]: r["Count"] for r in
+               J.write_report(broken, tempfile.mkdtemp(prefix="report-")).collect()}
+    assert summary["missing_source_airports"] is None
+    assert summary["missing_destination_airports"] is None
+    assert summary["missing_airlines"] is not None and summary["incomplete_routes"] is not None
+    assert len(summary) == 6
