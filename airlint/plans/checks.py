@@ -346,3 +346,72 @@ FROM routes r JOIN {parent} p ON p.{pk} = r.{fk}
 WHERE r.{code} IS NOT NULL
   AND r.{code} IS DISTINCT FROM p.IATA AND r.{code} IS DISTINCT FROM p.ICAO
 """ for code, fk, parent, pk in CODE_REFERENCES)
+
+
+def self_loop_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes that start and end at the same airport ID."""
+    routes = network(spark, data_dir).routes
+    return routes.where(F.col("Source_airport_ID") == F.col("Destination_airport_ID"))
+
+
+SELF_LOOP_ROUTES_SQL = """
+SELECT * FROM routes WHERE Source_airport_ID = Destination_airport_ID
+"""
+
+
+def shared_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports whose IATA or ICAO code is also held by another airport, one row per
+    (code kind, airport) with the number of airports sharing the code.
+
+    Codes are grouped first (combined map-side), and only codes held by several
+    airports are joined back to the airports.
+    """
+    airports = network(spark, data_dir).airports
+    out = None
+    for kind in ("IATA", "ICAO"):
+        coded = airports.where(F.col(kind).isNotNull() & (F.trim(F.col(kind)) != "")).select(
+            F.lit(kind).alias("code_kind"), F.col(kind).alias("code"), "Airport_ID")
+        shared = coded.groupBy("code_kind", "code").agg(
+            F.count_distinct("Airport_ID").cast("bigint").alias("airports_sharing")
+        ).where(F.col("airports_sharing") > 1)
+        part = coded.join(shared, ["code_kind", "code"]).distinct()
+        out = part if out is None else out.unionByName(part)
+    return out.select("code_kind", "code", "Airport_ID", "airports_sharing")
+
+
+SHARED_AIRPORT_CODES_SQL = " UNION ALL ".join(f"""
+SELECT DISTINCT '{kind}' AS code_kind, a.{kind} AS code, a.Airport_ID, s.n AS airports_sharing
+FROM airports a JOIN (
+  SELECT {kind} AS code, COUNT(DISTINCT Airport_ID) AS n FROM airports
+  WHERE {kind} IS NOT NULL AND trim({kind}) <> '' GROUP BY {kind} HAVING COUNT(DISTINCT Airport_ID) > 1
+) s ON s.code = a.{kind}
+""" for kind in ("IATA", "ICAO"))
+
+
+def _text_limits() -> list[tuple[str, str, str, int]]:
+    from airlint.schemas import TABLES
+
+    return [(name, spec.key, c.name, c.max_chars)
+            for name, spec in TABLES.items() for c in spec.columns if c.max_chars]
+
+
+def overlong_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored text values longer than their column's declared limit, one row per
+    (table, key, column), with the length in characters and the limit."""
+    n = network(spark, data_dir)
+    frames = {"airports": n.airports, "airlines": n.airlines, "routes": n.routes}
+    out = None
+    for table, key, column, limit in _text_limits():
+        part = frames[table].where(F.length(column) > limit).select(
+            F.lit(table).alias("table"), F.col(key).alias("row_key"),
+            F.lit(column).alias("column"), F.length(column).cast("int").alias("length"),
+            F.lit(limit).cast("int").alias("max_chars"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+OVERLONG_TEXT_VALUES_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS "table", {key} AS row_key, '{column}' AS "column",
+       CAST(length({column}) AS INTEGER) AS length, {limit} AS max_chars
+FROM {table} WHERE length({column}) > {limit}
+""" for table, key, column, limit in _text_limits())

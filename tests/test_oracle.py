@@ -25,6 +25,9 @@ CASES = [
     (K.orphan_reference_counts, K.ORPHAN_REFERENCE_COUNTS_SQL),
     (K.airline_quality_scorecard, K.AIRLINE_QUALITY_SCORECARD_SQL),
     (K.route_code_mismatches, K.ROUTE_CODE_MISMATCHES_SQL),
+    (K.self_loop_routes, K.SELF_LOOP_ROUTES_SQL),
+    (K.shared_airport_codes, K.SHARED_AIRPORT_CODES_SQL),
+    (K.overlong_text_values, K.OVERLONG_TEXT_VALUES_SQL),
     (R.routes_per_airport, R.ROUTES_PER_AIRPORT_SQL),
     (R.routes_per_airline, R.ROUTES_PER_AIRLINE_SQL),
     (R.route_stats, R.ROUTE_STATS_SQL),
