@@ -94,7 +94,7 @@ def page_rank(
     outgoing edges is spread evenly over all nodes. Power iteration stops when the
     scores move by less than ``tolerance`` in total.
     """
-    n_nodes = nodes.agg(F.count(F.lit(1)).cast("double")).scalar()
+    n_nodes = F.lit(float(nodes.count()))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = (
         edges.join(out_weight, "src")
@@ -108,10 +108,9 @@ def page_rank(
                 (F.lit(1.0) / n_nodes).alias("score"))
         .checkpoint(eager=True)
     )
+    dangling = scores.where(~F.col("_has_out")).agg(
+        F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     while True:
-        dangling = scores.where(~F.col("_has_out")).agg(
-            F.coalesce(F.sum("score"), F.lit(0.0))
-        ).scalar()
         incoming = (
             links.join(scores.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -121,10 +120,16 @@ def page_rank(
             "node",
             "_has_out",
             ((1 - damping) / n_nodes
-             + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n_nodes)).alias("score"),
+             + damping * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling) / n_nodes)
+             ).alias("score"),
             F.col("score").alias("_old"),
         ).checkpoint(eager=True)
-        moved = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+        # One pass gives both how far the scores moved and the next round's mass of
+        # nodes without outgoing edges.
+        moved, dangling = updated.agg(
+            F.sum(F.abs(F.col("score") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("score"))), F.lit(0.0)),
+        ).first()
         scores = updated.drop("_old")
         if moved is None or moved < tolerance:
             return scores.select("node", "score")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airlint.operators.checks import any_null
 from airlint.operators.keys import flag_unmatched
-from airlint.operators.stats import sigma_outliers
+from airlint.operators.stats import group_counts, sigma_outliers
 from airlint.schemas import ANOMALY_TYPES
 
 ROUTE_KEYS = ["Airline_ID", "Source_airport_ID", "Destination_airport_ID"]
@@ -88,9 +88,10 @@ def source_counts(triples: DataFrame, null_keys: str = "keep") -> DataFrame:
     )
 
 
-def outlier_total(triples: DataFrame, null_keys: str = "keep") -> DataFrame:
-    """One row: the number of source airports flagged by the sigma test."""
-    flagged = sigma_outliers(source_counts(triples, null_keys), "total_routes")
+def outlier_total(per_source: DataFrame) -> DataFrame:
+    """One row: the number of source airports (rows of ``per_source``, with column
+    ``total_routes``) flagged by the sigma test."""
+    flagged = sigma_outliers(per_source, "total_routes")
     return flagged.agg(F.count(F.lit(1)).cast("bigint").alias("outlier_airports"))
 
 
@@ -108,12 +109,20 @@ def stack_summary(counts: DataFrame, outliers: DataFrame) -> DataFrame:
 
 
 def anomaly_summary_of_triples(
-    triples: DataFrame, airports: DataFrame, airlines: DataFrame, file_rules: bool = False
+    triples: DataFrame,
+    airports: DataFrame,
+    airlines: DataFrame,
+    file_rules: bool = False,
+    per_source: DataFrame | None = None,
 ) -> DataFrame:
+    """The six-row summary from route counts per triple. ``per_source`` may give the
+    routes per source airport directly; by default they are summed from the triples."""
     null_keys = "drop" if file_rules else "keep"
+    if per_source is None:
+        per_source = source_counts(triples, null_keys)
     return stack_summary(
         anomaly_counts_of_triples(triples, airports, airlines, duplicate_null_keys=null_keys),
-        outlier_total(triples, null_keys),
+        outlier_total(per_source),
     )
 
 
@@ -121,8 +130,16 @@ def anomaly_summary(
     routes: DataFrame, airports: DataFrame, airlines: DataFrame, file_rules: bool = False
 ) -> DataFrame:
     """The six-row summary. ``file_rules`` counts duplicates and outliers without null
-    keys, as a summary built straight from delivered files does."""
-    return anomaly_summary_of_triples(triple_counts(routes), airports, airlines, file_rules)
+    keys, as a summary built straight from delivered files does.
+
+    Routes per source airport are counted straight from routes, a small aggregate
+    combined map-side, so the outlier statistics never wait on the larger triple
+    table.
+    """
+    null_keys = "drop" if file_rules else "keep"
+    per_source = group_counts(routes, "Source_airport_ID", "total_routes", null_keys)
+    return anomaly_summary_of_triples(
+        triple_counts(routes), airports, airlines, file_rules, per_source)
 
 
 def summary_series(summary: DataFrame) -> DataFrame:

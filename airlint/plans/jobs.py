@@ -27,7 +27,7 @@ from airlint.schemas import ANOMALY_TYPES, create_tables
 from airlint.session import new_run_dir, path_exists
 from airlint.sources.feeds import scan_typed
 from airlint.sources.results import read_result, write_result
-from airlint.sources.tables import TableSet, read_table, table_path
+from airlint.sources.tables import TableSet, read_catalog_table, read_table, table_path
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -161,11 +161,18 @@ def _parsed_network(spark: SparkSession, data_dir: str) -> Network:
     return Network(routes, airports, airlines)
 
 
-def choose_source(spark: SparkSession, data_dir: str) -> tuple[str, Network]:
-    """The stored tables when all three can be read, else the delivered files. Chosen
-    once, so a report never mixes the two."""
+def choose_source(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> tuple[str, Network]:
+    """The stored tables when all three can be read (from the catalog ``namespace``
+    when given, else from ``data_dir``), otherwise the delivered files. Chosen once,
+    so a report never mixes the two."""
     try:
-        stored = _stored(spark, data_dir)
+        if namespace is not None:
+            stored = Network(*(read_catalog_table(spark, namespace, t)
+                               for t in ("routes", "airports", "airlines")))
+        else:
+            stored = _stored(spark, data_dir)
         for df in (stored.routes, stored.airports, stored.airlines):
             df.schema
         return "tables", stored

@@ -8,6 +8,8 @@ writes null as ``\\N`` (the null token of the delivered files) and empty text as
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ def write_result(df: DataFrame, path: str, fmt: str = "csv") -> int:
 
     The count is observed during the write itself, so the result is computed once.
     """
-    seen = Observation(f"rows_{abs(hash(path))}")
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite")
     if fmt == "csv":

@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(root, name), name)
 
 
+def read_catalog_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """Read table ``name`` registered in the session catalog under ``namespace``."""
+    return conform(spark.table(f"`{namespace}`.`{name}`"), _SCHEMAS[name])
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], _SCHEMAS[name])
 

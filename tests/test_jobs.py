@@ -302,3 +302,25 @@ def test_report_counts_fail_as_null_not_zero(spark):
     assert summary["missing_destination_airports"] is None
     assert summary["missing_airlines"] is not None and summary["incomplete_routes"] is not None
     assert len(summary) == 6
+
+
+def test_report_source_is_chosen_once(spark):
+    d = sf_dir("sf0.001")
+    for t in ("routes", "airports", "airlines"):
+        read_table(spark, d, t).write.mode("overwrite").saveAsTable(f"default.chosen_{t}")
+    spark.sql("CREATE DATABASE IF NOT EXISTS chosen")
+    for t in ("routes", "airports", "airlines"):
+        spark.sql(f"CREATE OR REPLACE VIEW chosen.{t} AS SELECT * FROM default.chosen_{t}")
+    source, n = J.choose_source(spark, "/nonexistent-folder", namespace="chosen")
+    assert source == "tables"
+    from airlint.operators.summary import anomaly_summary
+
+    stored = J._stored(spark, d)
+    assert rows(anomaly_summary(n.routes, n.airports, n.airlines)) == rows(
+        anomaly_summary(stored.routes, stored.airports, stored.airlines))
+    empty = tempfile.mkdtemp(prefix="nostore-")
+    for feed in ("airport_feed", "airline_feed", "route_feed"):
+        read_table(spark, d, feed).write.parquet(f"{empty}/{feed}.parquet")
+    source, n = J.choose_source(spark, empty)
+    assert source == "files"
+    assert n.routes.count() == I.scan_typed_routes(spark, d).count()
