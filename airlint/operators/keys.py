@@ -49,6 +49,10 @@ def enforce_primary_key(parsed: DataFrame, key: str, stored: DataFrame) -> Keyed
     row with it comes earlier in (file_name, line_no) order. Refused rows get a
     ``reason`` (``null_key``, ``stored`` or ``repeated``) and, when repeated, the
     ``winner_file`` and ``winner_line`` of the earliest row with the key.
+
+    The per-key winners are one row per key; rows meet them in one join on the key,
+    which Spark broadcasts when the winners are small and otherwise shuffles, with
+    adaptive execution splitting the partition of a key held by many rows.
     """
     winners = (
         parsed.where(F.col(key).isNotNull())

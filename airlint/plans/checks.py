@@ -121,7 +121,9 @@ def check_flags(routes: DataFrame, airports: DataFrame, airlines: DataFrame) ->
 
     Unmatched key values of all three references are found in one pass and joined
     back as short lists; the duplicate triples and outlier airports are grouped
-    aggregates, so hot keys are combined map-side before any row meets them.
+    aggregates, so hot keys are combined map-side before any row meets them. The
+    join of rows with the repeated triples is split by adaptive execution when one
+    triple holds many rows.
     """
     airport_keys = airports.select("Airport_ID")
     flagged = flag_unmatched(
