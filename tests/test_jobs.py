@@ -324,3 +324,19 @@ def test_report_source_is_chosen_once(spark):
     source, n = J.choose_source(spark, empty)
     assert source == "files"
     assert n.routes.count() == I.scan_typed_routes(spark, d).count()
+
+
+def test_hourly_arrivals_match_plain_counts(spark):
+    import pandas as pd
+
+    d = sf_dir(D)
+    feed = pd.read_parquet(os.path.join(d, "route_feed.parquet")).drop_duplicates(
+        ["file_name", "line_no", "received_at"])
+    stamps = pd.to_datetime(feed["file_name"].str.extract(r"_(\d{8}_\d{6})")[0],
+                            format="%Y%m%d_%H%M%S")
+    want = stamps.dt.floor("h").value_counts().to_dict()
+    got = {pd.Timestamp(r["window_start"]): r["lines"]
+           for r in ST.stream_feed_arrivals_hourly(spark, d).collect()}
+    # One delivered file per batch: lines of a batch are never behind its own watermark,
+    # so every hour of this single-file feed is counted in full.
+    assert got == want
