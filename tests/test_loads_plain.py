@@ -12,7 +12,7 @@ import pytest
 from airlint.plans import ingest as I
 from airlint.schemas import TABLES
 from conftest import sf_dir
-from test_operators import reference_split
+from test_operators import plain_split
 from test_scans import expected_rows
 
 FEEDS = {"airports": "airport_feed", "airlines": "airline_feed", "routes": "route_feed"}
@@ -23,7 +23,7 @@ def stored_keys(folder, table):
     return set(pd.read_parquet(os.path.join(folder, f"{table}.parquet"))[key].dropna().astype(int))
 
 
-def primary_key_reference(folder, table):
+def plain_primary_key(folder, table):
     """(accepted keys -> line, refused line -> (reason, winner))."""
     spec = TABLES[table]
     position = [c.name for c in spec.file_columns].index(spec.key)
@@ -49,9 +49,9 @@ def primary_key_reference(folder, table):
 
 
 @pytest.mark.parametrize("table", ["airports", "airlines"])
-def test_primary_key_matches_reference(spark, table):
+def test_primary_key_matches_plain_version(spark, table):
     d = sf_dir("odd")
-    accepted, refused = primary_key_reference(d, table)
+    accepted, refused = plain_primary_key(d, table)
     key = TABLES[table].key
     run = {"airports": (I.enforce_primary_key_airports, I.airport_key_conflicts),
            "airlines": (I.enforce_primary_key_airlines, I.airline_key_conflicts)}[table]
@@ -63,10 +63,10 @@ def test_primary_key_matches_reference(spark, table):
     assert got_ref == refused
 
 
-def test_foreign_keys_and_ids_match_reference(spark):
+def test_foreign_keys_and_ids_match_plain_version(spark):
     d = sf_dir("odd")
-    airports = stored_keys(d, "airports") | set(primary_key_reference(d, "airports")[0])
-    airlines = stored_keys(d, "airlines") | set(primary_key_reference(d, "airlines")[0])
+    airports = stored_keys(d, "airports") | set(plain_primary_key(d, "airports")[0])
+    airlines = stored_keys(d, "airlines") | set(plain_primary_key(d, "airlines")[0])
     routes = expected_rows(d, "routes")
     names = [c.name for c in TABLES["routes"].file_columns]
     ai, si, di = (names.index(c) for c in ("Airline_ID", "Source_airport_ID",
@@ -94,7 +94,7 @@ def test_foreign_keys_and_ids_match_reference(spark):
     assert ids == {line: top + k for k, line in enumerate(accepted, 1)}
 
 
-def test_malformed_lines_and_file_summary_match_reference(spark):
+def test_malformed_lines_and_file_summary_match_plain_version(spark):
     d = sf_dir("odd")
     want_bad, want_files = {}, {}
     for table, feed_name in FEEDS.items():
@@ -105,7 +105,7 @@ def test_malformed_lines_and_file_summary_match_reference(spark):
             ["file_name", "line_no"], as_index=False).last()
         rows = expected_rows(d, table)
         for r in latest.itertuples():
-            count = len(reference_split(r.line))
+            count = len(plain_split(r.line))
             key_null = (not spec.generated_key) and rows[(r.file_name, r.line_no)][0] is None
             if count != width or key_null:
                 want_bad[(table, r.file_name, r.line_no)] = (

@@ -109,7 +109,7 @@ def test_number_rows_over_whole_table_continues_after_start(spark):
     assert sorted((r["k"], r["pos"]) for r in out) == [(k, 101 + k) for k in range(2000)]
 
 
-def reference_split(line: str, backslash: bool = True) -> list:
+def plain_split(line: str, backslash: bool = True) -> list:
     """Independent reading of the file dialect as a character state machine."""
     if line.endswith("\r"):
         line = line[:-1]
@@ -164,13 +164,13 @@ ODD_LINES = [
 
 
 @pytest.mark.parametrize("backslash", [True, False])
-def test_split_matches_reference(spark, backslash):
+def test_split_matches_plain_version(spark, backslash):
     df = spark.createDataFrame([(line,) for line in ODD_LINES], "line string")
     got = df.select(split_fields(strip_trailing_cr(F.col("line")), backslash).alias("f")).collect()
-    assert [r["f"] for r in got] == [reference_split(line, backslash) for line in ODD_LINES]
+    assert [r["f"] for r in got] == [plain_split(line, backslash) for line in ODD_LINES]
 
 
-def test_split_matches_reference_on_delivered_lines(spark, data_root_dir):
+def test_split_matches_plain_split_on_delivered_lines(spark, data_root_dir):
     import os
 
     for folder in ("sf0.01", "odd"):
@@ -179,7 +179,7 @@ def test_split_matches_reference_on_delivered_lines(spark, data_root_dir):
             rows = df.select(
                 "line", split_fields(strip_trailing_cr(F.col("line"))).alias("f")).collect()
             for r in rows:
-                assert r["f"] == reference_split(r["line"]), r["line"]
+                assert r["f"] == plain_split(r["line"]), r["line"]
 
 
 def test_whole_numbers(spark):

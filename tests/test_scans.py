@@ -12,7 +12,7 @@ import pytest
 from airlint.plans import ingest as I
 from airlint.schemas import TABLES
 from conftest import sf_dir
-from test_operators import reference_split
+from test_operators import plain_split
 
 WHOLE = re.compile(r"^[+-]?[0-9]+(\.0+)?$")
 DECIMAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
@@ -48,7 +48,7 @@ def expected_rows(folder: str, table: str) -> dict:
     out = {}
     cols = spec.file_columns
     for r in latest.itertuples():
-        fields = reference_split(r.line)
+        fields = plain_split(r.line)
         values = []
         for i, c in enumerate(cols):
             text = fields[i] if i < len(fields) else None
@@ -66,7 +66,7 @@ def expected_rows(folder: str, table: str) -> dict:
 
 @pytest.mark.parametrize("table", ["airports", "airlines", "routes"])
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_typed_scan_matches_reference_reading(spark, table, folder):
+def test_typed_scan_matches_plain_reading(spark, table, folder):
     d = sf_dir(folder)
     scan = {"airports": I.scan_typed_airports, "airlines": I.scan_typed_airlines,
             "routes": I.scan_typed_routes}[table]
