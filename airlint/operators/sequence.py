@@ -35,11 +35,15 @@ def number_rows(
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*groups, *order]
+    # The partition and row tags are materialized once: the block table and the rows
+    # must see the same range bounds, and a range partitioner draws its bounds from a
+    # sample that differs between two evaluations of the same plan.
     tagged = (
         df.repartitionByRange(parts, *[F.asc_nulls_first(k) for k in keys])
         .sortWithinPartitions(*[F.asc_nulls_first(k) for k in keys])
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     blocks = tagged.groupBy("_part", *groups).agg(
         F.count(F.lit(1)).alias("_block_rows"), F.min("_row").alias("_block_first")

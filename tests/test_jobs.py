@@ -340,3 +340,39 @@ def test_hourly_arrivals_match_plain_counts(spark):
     # One delivered file per batch: lines of a batch are never behind its own watermark,
     # so every hour of this single-file feed is counted in full.
     assert got == want
+
+
+def test_delivered_files_read_as_feed_rows(spark):
+    from airlint.sources.files import find_delivered_file, read_delivered_files
+
+    raw = tempfile.mkdtemp(prefix="raw-")
+    base = tempfile.mkdtemp(prefix="base-")
+    # Made-up delivered files: a CRLF file with a header line, and a long file that the
+    # reader splits into several tasks.
+    with open(os.path.join(raw, "routes_20240102_030000_0000000.dat"), "w", newline="") as f:
+        f.write("Airline,Airline_ID\r\nAA,10,AAA,1,BBB,2,,0,320\r\n\"BB\",20,AAA,1,\"CCC\",3,,0,738\r\n")
+    long_lines = [f"ZZ,{i},AAA,1,BBB,2,,0,{'E' * (i % 50)}" for i in range(1, 3001)]
+    with open(os.path.join(base, "routes.csv"), "w") as f:
+        f.write("\n".join(long_lines) + "\n")
+    with open(os.path.join(base, "routes.dat"), "w") as f:
+        f.write("x\n")
+    assert find_delivered_file(spark, [raw, base], "routes").endswith("/routes.dat")
+    assert find_delivered_file(spark, [raw], "routes") is None
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        feed = read_delivered_files(spark, [os.path.join(raw, "routes_20240102_030000_0000000.dat"),
+                                            os.path.join(base, "routes.csv")])
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in feed.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert ("routes_20240102_030000_0000000.dat", 1) in got, sorted(k for k in got if k[1] < 3)
+    assert got[("routes_20240102_030000_0000000.dat", 1)] == "Airline,Airline_ID"
+    assert got[("routes_20240102_030000_0000000.dat", 3)] == '"BB",20,AAA,1,"CCC",3,,0,738'
+    assert {k[1]: v for k, v in got.items() if k[0] == "routes.csv"} == {
+        i: line for i, line in enumerate(long_lines, 1)}
+    from airlint.sources.feeds import scan_typed
+
+    parsed = {r["line_no"]: r for r in scan_typed(feed, "routes").where(
+        F.col("file_name") == "routes.csv").collect()}
+    assert parsed[7]["Airline_ID"] == 7 and parsed[7]["Equipment"] == "E" * 7
+    assert len(parsed) == 3000 and not any(r["malformed"] for r in parsed.values())
