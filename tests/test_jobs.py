@@ -376,3 +376,20 @@ def test_delivered_files_read_as_feed_rows(spark):
         F.col("file_name") == "routes.csv").collect()}
     assert parsed[7]["Airline_ID"] == 7 and parsed[7]["Equipment"] == "E" * 7
     assert len(parsed) == 3000 and not any(r["malformed"] for r in parsed.values())
+
+
+def test_load_from_delivered_files(spark):
+    from test_fixture import AIRLINES, AIRPORTS, ROUTES
+
+    base = tempfile.mkdtemp(prefix="files-")
+    # The hand-made network of the fixture tests, written as delivered files.
+    for name, lines, ext in (("airports", AIRPORTS, ".dat"), ("routes", ROUTES, ".csv")):
+        with open(os.path.join(base, name + ext), "w", newline="") as f:
+            f.write("\r\n".join(lines) + "\r\n")
+    feeds = L.feeds_from_files(spark, [base])
+    assert feeds["airlines"] is None
+    tables = TableSet(spark, tempfile.mkdtemp(prefix="files-load-"))
+    report = L.load_feeds(spark, tables, feeds, "files", enforce=False)
+    assert dict(rows(report.counts)) == {"airports": 7, "airlines": 0, "routes": 17}
+    assert {s["table"]: s["status"] for s in report.steps}["airlines"] == "missing"
+    assert sorted(r["Route_ID"] for r in tables.read("routes").collect()) == list(range(1, 18))
