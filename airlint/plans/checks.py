@@ -93,16 +93,17 @@ WHERE Airline_ID IS NULL OR Source_airport_ID IS NULL OR Destination_airport_ID
 def duplicate_route_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route of a repeated triple, with the group size and its place by Route_ID.
 
+    Only rows of repeated triples (a grouped count, combined map-side) are numbered.
     Positions are numbered over range partitions of (triple, Route_ID), so a triple
     repeated on a third of all routes is spread over many tasks.
     """
     routes = network(spark, data_dir).routes.select("Route_ID", *ROUTE_KEYS)
+    repeated = C.null_safe_join(
+        routes, C.duplicates(routes, ROUTE_KEYS).select(*ROUTE_KEYS), ROUTE_KEYS, "left_semi")
     numbered = number_rows(
-        routes, order=["Route_ID"], groups=ROUTE_KEYS, position="member", group_size="dup_count"
-    )
-    return numbered.where(F.col("dup_count") > 1).select(
-        "Route_ID", *ROUTE_KEYS, "dup_count", "member"
+        repeated, order=["Route_ID"], groups=ROUTE_KEYS, position="member", group_size="dup_count"
     )
+    return numbered.select("Route_ID", *ROUTE_KEYS, "dup_count", "member")
 
 
 DUPLICATE_ROUTE_MEMBERS_SQL = """

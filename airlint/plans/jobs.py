@@ -19,7 +19,7 @@ from airlint.operators.checks import duplicates, incomplete, orphans
 from airlint.operators.history import stamp
 from airlint.operators.stats import group_counts, rank_by_count, sigma_outliers
 from airlint.plans.common import ROUTE_KEYS, Network, rounded
-from airlint.plans.history import HISTORY, append_run
+from airlint.plans.history import HISTORY
 from airlint.plans.loading import STEPS, _feeds, load_feeds
 from airlint.plans.ranking import chart_series, top_airlines_of
 from airlint.plans.summary import RUN_INSTANT
@@ -144,6 +144,7 @@ def write_report(n: Network, out_dir: str, file_rules: bool = False) -> DataFram
     try:
         write_result(S.anomaly_summary(n.routes, n.airports, n.airlines, file_rules), summary_path)
     except Exception:
+        summary_path = f"{out_dir}/anomaly_summary_by_parts"
         write_result(_summary_by_parts(n, file_rules), summary_path)
     summary = read_result(spark, summary_path, SUMMARY_SCHEMA)
     top = top_airlines_of(n.routes, "dense" if file_rules else "rank")
@@ -202,8 +203,8 @@ def validation_cycle_on(
     summary = write_report(n, out_dir)
     stamped = stamp(summary, at, run_id)
     batch = run_id or at.strftime("%Y%m%dT%H%M%SZ")
-    append_run(tables, stamped, batch)
-    return tables.spark.read.parquet(f"{tables.target(HISTORY)}/batch=run-{batch}").select(
+    path = tables.append(HISTORY, stamped, f"run-{batch}")
+    return tables.spark.read.parquet(path).select(
         "Anomaly_Type", "Count", "Run_Timestamp", "Run_ID"
     )
 
@@ -238,17 +239,17 @@ def full_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     step("create_tables", lambda: create_tables(spark, "airlint", f"{root}/catalog"))
     step("load_tables", lambda: load_feeds(spark, tables, _feeds(spark, data_dir), "full").counts
-         .write.mode("overwrite").parquet(f"{out}/load_counts"))
+         .write.parquet(f"{out}/load_counts"))
     step("basic_checks", lambda: run_checks(spark, basic_check_builders(current()), out)
-         .write.mode("overwrite").parquet(f"{out}/basic_checks_status"))
+         .write.parquet(f"{out}/basic_checks_status"))
     step("window_checks", lambda: run_checks(spark, window_check_builders(current()), out)
-         .write.mode("overwrite").parquet(f"{out}/window_checks_status"))
+         .write.parquet(f"{out}/window_checks_status"))
     step("anomaly_report", lambda: write_report(current(), f"{out}/report"))
     result: dict[str, DataFrame] = {}
     step("validation_cycle",
          lambda: result.setdefault("run", validation_cycle_on(tables, f"{out}/cycle", RUN_INSTANT)))
-    spark.createDataFrame(steps, "step string, status string, error string").write.mode(
-        "overwrite").parquet(f"{out}/steps")
+    spark.createDataFrame(steps, "step string, status string, error string").write.parquet(
+        f"{out}/steps")
     if "run" in result:
         return result["run"]
     return spark.createDataFrame([], "Anomaly_Type string, Count bigint, Run_Timestamp string, "

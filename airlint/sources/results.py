@@ -25,14 +25,16 @@ CSV_OPTIONS = {
 }
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "csv") -> int:
-    """Write ``df`` to ``path``, replacing what was there; return the rows written.
+def write_result(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> int:
+    """Write ``df`` to a new folder ``path``; return the rows written.
 
     The count is observed during the write itself, so the result is computed once.
+    Jobs write each run's results into a fresh run folder, so a new run replaces
+    what a reader sees without removing an earlier run's files.
     """
     seen = Observation(f"rows_{uuid.uuid4().hex}")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = observed.write.mode(mode)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "parquet":

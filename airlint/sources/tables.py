@@ -62,29 +62,17 @@ def schema_of(name: str) -> T.StructType:
 class TableSet:
     """Stored tables as lists of Parquet locations, with a folder that writes go to.
 
-    ``append`` writes one batch as ``<write_root>/<name>/batch=<id>``. The batch
-    folder is written in overwrite mode, so a retried batch replaces its own
-    earlier attempt and is never added twice. ``overwrite`` replaces the table by a
-    single new location; the rows written must not be read from that location.
-    Reads see every location of a table.
+    ``append`` writes one batch of a table to a new folder
+    ``<write_root>/<name>/batch=<id>/attempt=<uuid>``; retrying the batch writes a new
+    attempt that replaces the earlier one in this table set, and nothing written is
+    ever removed. ``overwrite`` points the table at one new folder instead. Reads see
+    the snapshot locations plus one folder per appended batch.
     """
 
-    @classmethod
-    def resume(
-        cls, spark: SparkSession, snapshot_root: str, write_root: str, names: list[str]
-    ) -> TableSet:
-        """The table set of an earlier run in ``write_root``, found again after a restart."""
-        from airlint.session import path_exists
-
-        tables = cls.from_snapshot(spark, snapshot_root, write_root, names)
-        for n in names:
-            if path_exists(spark, tables.target(n)):
-                tables.locations[n].append(tables.target(n))
-        return tables
-
     spark: SparkSession
     write_root: str
     locations: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, dict[str, str]] = field(default_factory=dict)
 
     @classmethod
     def from_snapshot(
@@ -95,15 +83,12 @@ class TableSet:
     def read(self, name: str, without_batch: str | None = None) -> DataFrame:
         """All rows of a table; ``without_batch`` leaves out one appended batch, so a
         retried load step sees the table as it was before its own first attempt."""
-        paths = self.locations.get(name) or []
+        paths = list(self.locations.get(name) or [])
+        paths += [p for b, p in sorted((self.batches.get(name) or {}).items())
+                  if b != without_batch]
         if not paths:
             return empty_table(self.spark, name)
-        frames = []
-        for p in paths:
-            df = self.spark.read.parquet(p)
-            if without_batch is not None and "batch" in df.columns:
-                df = df.where(F.col("batch") != without_batch)
-            frames.append(conform(df, _SCHEMAS[name]))
+        frames = [conform(self.spark.read.parquet(p), _SCHEMAS[name]) for p in paths]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -112,14 +97,25 @@ class TableSet:
     def target(self, name: str) -> str:
         return f"{self.write_root.rstrip('/')}/{name}"
 
-    def append(self, name: str, rows: DataFrame, batch: str) -> None:
-        target = self.target(name)
-        conform(rows, _SCHEMAS[name]).write.mode("overwrite").parquet(f"{target}/batch={batch}")
-        paths = self.locations.setdefault(name, [])
-        if target not in paths:
-            paths.append(target)
-
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        target = f"{self.target(name)}/batch=full"
-        conform(rows, _SCHEMAS[name]).write.mode("overwrite").parquet(target)
-        self.locations[name] = [target]
+    def append(self, name: str, rows: DataFrame, batch: str) -> str:
+        """Write one batch to a new attempt folder and use it for ``batch``."""
+        from airlint.sources.attempts import new_attempt
+
+        path = new_attempt(f"{self.target(name)}/batch={batch}")
+        conform(rows, _SCHEMAS[name]).write.mode("errorifexists").parquet(path)
+        self.adopt(name, batch, path)
+        return path
+
+    def adopt(self, name: str, batch: str, path: str) -> None:
+        """Use an already written batch folder (for example after a restart)."""
+        self.batches.setdefault(name, {})[batch] = path
+
+    def overwrite(self, name: str, rows: DataFrame) -> str:
+        """Point the table at one new folder holding ``rows``; earlier data stays on storage."""
+        from airlint.sources.attempts import new_attempt
+
+        path = new_attempt(f"{self.target(name)}/replaced")
+        conform(rows, _SCHEMAS[name]).write.mode("errorifexists").parquet(path)
+        self.locations[name] = [path]
+        self.batches[name] = {}
+        return path

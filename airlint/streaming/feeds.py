@@ -1,10 +1,11 @@
 """Structured Streaming jobs over delivered feed lines.
 
 Each job reads a feed with the file source and handles every micro-batch in
-``foreachBatch``. Everything a batch writes goes to folders named by its batch
-id, in overwrite mode, and a batch reads only what earlier batches wrote. A batch
-replayed after a restart from the query checkpoint therefore rewrites exactly its
-own output: no line is lost or counted twice.
+``foreachBatch``. Everything a batch writes goes to new attempt folders under its
+batch id, and a batch reads only what earlier batches wrote. A batch replayed
+after a restart from the query checkpoint computes the same rows again into a new
+attempt; readers take one complete attempt per batch, so no line is lost or
+counted twice and nothing written is removed.
 
 State is kept as versions of feed lines: batch ``e`` writes the lines it brings,
 newer than any earlier version, under ``lines/batch=e``, partitioned by file name.
@@ -33,7 +34,7 @@ from airlint.operators.keys import (
 from airlint.operators.sequence import number_rows
 from airlint.operators.summary import ROUTE_KEYS, anomaly_summary_of_triples, triple_counts
 from airlint.schemas import AIRPORTS, FEED_SCHEMA, ROUTES
-from airlint.session import path_exists
+from airlint.sources.attempts import new_attempt, read_batches
 from airlint.sources.feeds import parse_lines
 
 LINE = ["file_name", "line_no"]
@@ -64,15 +65,6 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df
-
-
 def _current(versions: DataFrame, columns: list[str]) -> DataFrame:
     """The latest version of every line (greatest received_at, then batch)."""
     latest = versions.groupBy(*LINE).agg(
@@ -107,7 +99,7 @@ class RouteIngest:
         parsed = parse_lines(latest_delivery(batch), ROUTES).select(
             *LINE, *ROUTE_FILE_COLUMNS, "malformed", "line", "received_at"
         )
-        earlier = _batches(spark, self.lines_path, before=batch_id)
+        earlier = read_batches(spark, self.lines_path, before=batch_id)
         touched = parsed.select(*LINE)
         if earlier is not None:
             prior = _current(earlier.join(touched, LINE), ["Route_ID"]).select(
@@ -116,7 +108,7 @@ class RouteIngest:
         else:
             prior = spark.createDataFrame([], "file_name string, line_no bigint, "
                                               "_prior_at timestamp_ntz, Route_ID bigint")
-        marks = _batches(spark, self.high_water_path, before=batch_id)
+        marks = read_batches(spark, self.high_water_path, before=batch_id)
         used = (marks.agg(F.max("high_water")).scalar() if marks is not None
                 else F.lit(None).cast("bigint"))
         incoming = parsed.join(prior, LINE, "left").where(
@@ -140,19 +132,21 @@ class RouteIngest:
         ).withColumn(
             "accepted", ~(F.col("bad_airline") | F.col("bad_source") | F.col("bad_destination"))
         )
-        flagged.write.mode("overwrite").partitionBy("file_name").parquet(
-            f"{self.lines_path}/batch={batch_id}")
-        written = spark.read.parquet(f"{self.lines_path}/batch={batch_id}")
+        lines = new_attempt(f"{self.lines_path}/batch={batch_id}")
+        flagged.write.mode("errorifexists").partitionBy("file_name").parquet(lines)
+        written = spark.read.parquet(lines)
         written.agg(
             F.greatest(F.max("Route_ID"), F.coalesce(used, F.lit(0))).alias("high_water")
-        ).write.mode("overwrite").parquet(f"{self.high_water_path}/batch={batch_id}")
+        ).write.mode("errorifexists").parquet(
+            new_attempt(f"{self.high_water_path}/batch={batch_id}"))
         written.where(~F.col("accepted") | F.col("malformed")).select(
             *LINE, "line", "malformed", "bad_airline", "bad_source", "bad_destination"
-        ).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
+        ).write.mode("errorifexists").parquet(
+            new_attempt(f"{self.root}/quarantine/batch={batch_id}"))
 
     def result(self, spark: SparkSession) -> DataFrame:
         cols = ["Route_ID", *ROUTE_FILE_COLUMNS, "accepted"]
-        current = _current(spark.read.parquet(self.lines_path), cols)
+        current = _current(read_batches(spark, self.lines_path), cols)
         return current.where(F.col("accepted")).select("Route_ID", *LINE, *ROUTE_FILE_COLUMNS)
 
 
@@ -166,20 +160,21 @@ class AirportMerge:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_lines(latest_delivery(batch), AIRPORTS)
-        parsed.write.mode("overwrite").parquet(f"{self.root}/lines/batch={batch_id}")
-        lines = spark.read.parquet(f"{self.root}/lines").where(F.col("batch") <= batch_id)
+        parsed.write.mode("errorifexists").parquet(
+            new_attempt(f"{self.root}/lines/batch={batch_id}"))
+        lines = read_batches(spark, f"{self.root}/lines", upto=batch_id)
         current = _current(lines, [c for c in parsed.columns if c not in (*LINE, "received_at")])
         keyed = enforce_primary_key(current.drop("batch", "received_at"), "Airport_ID", self.stored)
-        keyed.accepted.select(*AIRPORTS.names).write.mode("overwrite").parquet(
-            f"{self.root}/inserted/batch={batch_id}")
+        keyed.accepted.select(*AIRPORTS.names).write.mode("errorifexists").parquet(
+            new_attempt(f"{self.root}/inserted/batch={batch_id}"))
         bad = current.where(F.col("malformed")).select(
             *LINE, F.lit("malformed").alias("reason"), "line")
         conflicts = keyed.rejected.select(*LINE, "reason", "line")
-        bad.unionByName(conflicts).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/batch={batch_id}")
+        bad.unionByName(conflicts).write.mode("errorifexists").parquet(
+            new_attempt(f"{self.root}/quarantine/batch={batch_id}"))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        inserted = spark.read.parquet(f"{self.root}/inserted")
+        inserted = read_batches(spark, f"{self.root}/inserted")
         last = inserted.agg(F.max("batch")).scalar()
         return self.stored.select(*AIRPORTS.names).unionByName(
             inserted.where(F.col("batch") == last).select(*AIRPORTS.names)
@@ -204,7 +199,7 @@ class SummaryKeeper:
         spark = batch.sparkSession
         parsed = parse_lines(latest_delivery(batch), ROUTES).select(
             *LINE, *ROUTE_KEYS, "received_at")
-        earlier = _batches(spark, f"{self.root}/lines", before=batch_id)
+        earlier = read_batches(spark, f"{self.root}/lines", before=batch_id)
         if earlier is not None:
             prior = _current(earlier.join(parsed.select(*LINE), LINE), ROUTE_KEYS)
             prior = prior.select(*LINE, F.col("received_at").alias("_prior_at"),
@@ -215,17 +210,17 @@ class SummaryKeeper:
                 + ", ".join(f"_prior_{k} bigint" for k in ROUTE_KEYS))
         newer = parsed.join(prior, LINE, "left").where(
             F.col("_prior_at").isNull() | (F.col("received_at") > F.col("_prior_at")))
-        newer.select(*LINE, *ROUTE_KEYS, "received_at").write.mode("overwrite").partitionBy(
-            "file_name").parquet(f"{self.root}/lines/batch={batch_id}")
+        newer.select(*LINE, *ROUTE_KEYS, "received_at").write.mode("errorifexists").partitionBy(
+            "file_name").parquet(new_attempt(f"{self.root}/lines/batch={batch_id}"))
         added = newer.select(*ROUTE_KEYS, F.lit(1).alias("_d"))
         removed = newer.where(F.col("_prior_at").isNotNull()).select(
             *[F.col(f"_prior_{k}").alias(k) for k in ROUTE_KEYS], F.lit(-1).alias("_d"))
         added.unionByName(removed).groupBy(*ROUTE_KEYS).agg(
             F.sum("_d").cast("bigint").alias("_rows")
-        ).write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id}")
+        ).write.mode("errorifexists").parquet(new_attempt(f"{self.root}/deltas/batch={batch_id}"))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        deltas = spark.read.parquet(f"{self.root}/deltas").select(*ROUTE_KEYS, "_rows")
+        deltas = read_batches(spark, f"{self.root}/deltas").select(*ROUTE_KEYS, "_rows")
         triples = triple_counts(self.stored_routes).unionByName(deltas)
         totals = triples.groupBy(*ROUTE_KEYS).agg(F.sum("_rows").cast("bigint").alias("_rows"))
         return anomaly_summary_of_triples(
@@ -253,13 +248,13 @@ class WindowUpserts:
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "lines",
-        ).write.mode("overwrite").parquet(f"{self.root}/windows/batch={batch_id}")
+        ).write.mode("errorifexists").parquet(new_attempt(f"{self.root}/windows/batch={batch_id}"))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, f"{self.root}/windows"):
+        rows = read_batches(spark, f"{self.root}/windows")
+        if rows is None:
             return spark.createDataFrame(
                 [], "window_start timestamp, window_end timestamp, lines bigint")
-        rows = spark.read.parquet(f"{self.root}/windows")
         latest = rows.groupBy("window_start", "window_end").agg(
             F.max(F.struct("batch", "lines")).alias("_v"))
         return latest.select("window_start", "window_end", F.col("_v.lines").alias("lines"))

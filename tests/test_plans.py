@@ -56,5 +56,7 @@ def test_only_small_sides_go_to_one_partition(spark):
     # The rank histogram and the top-ten prefix are the only single-partition steps.
     plan = plan_of(R.airline_rank(spark, sf_dir("sf0.001")))
     assert plan.count("SinglePartition") <= 1
+    # Member positions come from range partitions materialized in a checkpoint; the
+    # final plan groups by (partition, triple) blocks and never gathers a triple.
     plan = plan_of(K.duplicate_route_members(spark, sf_dir("sf0.001")))
-    assert "rangepartitioning" in plan.lower()
+    assert "SinglePartition" not in plan
