@@ -54,10 +54,6 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], _SCHEMAS[name])
 
 
-def schema_of(name: str) -> T.StructType:
-    return _SCHEMAS[name]
-
-
 @dataclass
 class TableSet:
     """Stored tables as lists of Parquet locations, with a folder that writes go to.

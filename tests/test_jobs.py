@@ -379,7 +379,7 @@ def test_delivered_files_read_as_feed_rows(spark):
 
 
 def test_load_from_delivered_files(spark):
-    from test_fixture import AIRLINES, AIRPORTS, ROUTES
+    from test_fixture import AIRPORTS, ROUTES
 
     base = tempfile.mkdtemp(prefix="files-")
     # The hand-made network of the fixture tests, written as delivered files.
