@@ -86,15 +86,20 @@ def hops_from(start: int, nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 1e-4
 ) -> DataFrame:
     """(node, score): the damped random-walk score, summing to 1.
 
     Each edge carries its number of routes as weight; the score of nodes without
-    outgoing edges is spread evenly over all nodes. Power iteration stops when the
-    scores move by less than ``tolerance`` in total.
+    outgoing edges is spread evenly over all nodes. Every score is at least
+    (1 - d) / N, and after a round that moves the scores by delta in total they are
+    within delta * d / (1 - d) of the limit, so iteration stops once
+    delta <= relative_error * (1 - d)^2 / (d * N): each score is then within
+    ``relative_error`` of its limit, relatively, however many nodes there are.
     """
-    n_nodes = F.lit(float(nodes.count()))
+    count = nodes.count()
+    tolerance = relative_error * (1 - damping) ** 2 / (damping * max(count, 1))
+    n_nodes = F.lit(float(count))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = (
         edges.join(out_weight, "src")
