@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlint.session import shared_dir
+
 
 def nodes_of(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Every airport ID plus every non-null airport ID that routes reference."""
@@ -41,6 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     itself and its neighbours. It stops when a round changes no label, after at most
     as many rounds as the network's diameter.
     """
+    shared_dir(edges.sparkSession)
     pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     links = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = links.distinct().checkpoint(eager=True)
@@ -66,6 +69,7 @@ def hops_from(start: int, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Breadth-first search one frontier per round; the visited set is checkpointed
     each round, and the search ends when a round reaches no new node.
     """
+    shared_dir(edges.sparkSession)
     links = edges.select("src", "dst").distinct().checkpoint(eager=True)
     visited = nodes.where(F.col("node") == start).select("node", F.lit(0).alias("legs"))
     visited = visited.checkpoint(eager=True)
@@ -97,6 +101,7 @@ def page_rank(
     delta <= relative_error * (1 - d)^2 / (d * N): each score is then within
     ``relative_error`` of its limit, relatively, however many nodes there are.
     """
+    shared_dir(nodes.sparkSession)
     count = nodes.count()
     tolerance = relative_error * (1 - damping) ** 2 / (damping * max(count, 1))
     n_nodes = F.lit(float(count))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlint.session import shared_dir
+
 
 def number_rows(
     df: DataFrame,
@@ -33,6 +35,7 @@ def number_rows(
     """
     groups, order = list(groups), list(order)
     spark = df.sparkSession
+    shared_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*groups, *order]
     # The partition and row tags are materialized once: the block table and the rows

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airlint.operators.checks import incomplete, orphans
 from airlint.operators.stats import group_counts
 from airlint.plans.common import ROUTE_KEYS, network
+from airlint.session import shared_dir
 
 # Relative standard deviation of the distinct-count sketch: 0.5%, so the 2% error
 # allowed for the estimate is four standard deviations.
@@ -74,6 +75,7 @@ def approx_top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of a 1% Bernoulli sample of routes failing each row-level basic check."""
     n = network(spark, data_dir)
+    shared_dir(spark)
     sample = n.routes.sample(fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED).checkpoint(eager=True)
     m = sample.agg(F.count(F.lit(1)).cast("bigint")).scalar()
     flagged = {

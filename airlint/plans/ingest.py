@@ -16,6 +16,7 @@ from airlint.operators.keys import (
 )
 from airlint.schemas import AIRLINES, AIRPORTS, FEEDS, ROUTES, TABLES
 from airlint.sources.feeds import scan_raw, scan_typed, typed_columns
+from airlint.session import shared_dir
 from airlint.sources.tables import read_table
 
 FEED_LABELS = {"airport_feed": "airports", "airline_feed": "airlines", "route_feed": "routes"}
@@ -170,6 +171,7 @@ def route_enforcement(spark: SparkSession, data_dir: str) -> KeyedLoad:
     )
     # The parsed lines are read by both passes of the key check, so they are parsed
     # once and kept in the shared checkpoint folder.
+    shared_dir(spark)
     routes = parsed(spark, data_dir, "routes").select(
         "file_name", "line_no", *ROUTE_FILE_COLUMNS).checkpoint(eager=True)
     return enforce_foreign_keys(routes, airports, airlines)

@@ -73,3 +73,4 @@ def configure(builder: SparkSession.Builder, **overrides: str) -> SparkSession.B
     for key, value in {**CLUSTER_CONF, **overrides}.items():
         builder = builder.config(key, value)
     return builder
+
