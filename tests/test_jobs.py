@@ -393,3 +393,16 @@ def test_load_from_delivered_files(spark):
     assert dict(rows(report.counts)) == {"airports": 7, "airlines": 0, "routes": 17}
     assert {s["table"]: s["status"] for s in report.steps}["airlines"] == "missing"
     assert sorted(r["Route_ID"] for r in tables.read("routes").collect()) == list(range(1, 18))
+
+
+def test_create_tables_is_repeatable(spark):
+    from airlint.schemas import create_tables
+
+    where = tempfile.mkdtemp(prefix="catalog-")
+    first = create_tables(spark, "repeat_ns", where)
+    second = create_tables(spark, "repeat_ns", where)
+    assert first == second == ["repeat_ns.airports", "repeat_ns.airlines", "repeat_ns.routes"]
+    routes = spark.table("repeat_ns.routes").schema
+    assert [f.name for f in routes.fields][:3] == ["Route_ID", "Airline", "Airline_ID"]
+    assert dict((f.name, f.dataType.simpleString()) for f in spark.table(
+        "repeat_ns.airports").schema.fields)["Latitude"] == "decimal(10,6)"
