@@ -92,6 +92,9 @@ def test_resumed_tables_equal_uninterrupted(spark):
     L.load_feeds(spark, two, feeds, "x")
     for t in L.STEPS:
         assert rows(one.read(t)) == rows(two.read(t))
+    # Interrupted attempts stay on storage; only the finished one is read.
+    attempts = os.listdir(os.path.join(two.target("airports"), "batch=load-x"))
+    assert len([a for a in attempts if a.startswith("attempt=")]) >= 2
 
 
 def test_a_failing_check_does_not_stop_the_others(spark):
