@@ -39,28 +39,50 @@ def edges_of(routes: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node ID reachable ignoring direction.
 
-    Minimum-label propagation: every round each node takes the smallest label among
-    itself and its neighbours. It stops when a round changes no label, after at most
-    as many rounds as the network's diameter.
+    Alternates two steps that hang every node's neighbours on the smallest node it
+    knows: first the larger neighbours, then the smaller ones and the node itself.
+    Paths halve from round to round, so a long chain needs a number of rounds that
+    grows with the logarithm of its length. A node's smallest neighbour is an
+    aggregate with partial sums and the join after it can be split, so a hub is
+    never gathered in one task.
     """
     shared_dir(edges.sparkSession)
-    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    links = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent")
+    ).distinct().checkpoint(eager=True)
+    before = None
     while True:
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        state = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))
+        ).first()
+        if state == before:
+            break
+        before = state
+        links = _hang_smaller(_hang_larger(links)).checkpoint(eager=True)
+    return nodes.select("node").join(links, "node", "left").select(
+        "node", F.coalesce("parent", "node").alias("component")
+    )
+
+
+def _hang_larger(links: DataFrame) -> DataFrame:
+    """Each node hangs its larger neighbours on the smallest node among itself and
+    its neighbours."""
+    both = links.unionByName(
+        links.select(F.col("parent").alias("node"), F.col("node").alias("parent"))
+    )
+    least = both.groupBy("node").agg(F.least(F.min("parent"), F.first("node")).alias("root"))
+    return both.join(least, "node").where(F.col("parent") > F.col("node")).select(
+        F.col("parent").alias("node"), F.col("root").alias("parent")
+    ).distinct()
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Each node hangs itself and its smaller neighbours on the smallest of them."""
+    least = links.groupBy("node").agg(F.min("parent").alias("root"))
+    siblings = links.join(least, "node").where(F.col("parent") != F.col("root")).select(
+        F.col("parent").alias("node"), F.col("root").alias("parent")
+    )
+    return siblings.unionByName(least.select("node", F.col("root").alias("parent"))).distinct()
 
 
 def hops_from(start: int, nodes: DataFrame, edges: DataFrame) -> DataFrame:
