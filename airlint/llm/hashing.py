@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,3 +104,26 @@ def words(data: np.ndarray, at: np.ndarray, lower: bool = False) -> Words:
     np.cumsum(values[data] * up[: len(data)], out=total[1:])
     ids = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
     return Words(ids, start, end, np.searchsorted(start, at))
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``size`` bytes of text, a single longer text on its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(batch):
+        end = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, side="right"))
+        end = max(end, start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress integers byte plane by byte plane, so that their empty high bytes vanish."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, n: int, size: int = 8) -> np.ndarray:
+    """The ``n`` unsigned integers of ``size`` bytes that ``pack`` compressed."""
+    planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(f"u{size}")[:, 0]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airlint.llm.exact_dedup import exact_duplicates
 from airlint.llm.mixing import mix_sources
+from airlint.llm.near_dedup import near_duplicates
 from airlint.llm.secrets import NAMED, as_text, find_secrets
 from airlint.llm.substring_dedup import remove_repeated_passages
 from airlint.llm.suffix_dedup import remove_repeated_bytes
@@ -49,3 +50,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that each document is in; the document with the largest id stays."""
     return exact_duplicates(table(spark, data_dir, "documents"), keep="largest")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their word pairs; the smallest id of each stays."""
+    return near_duplicates(table(spark, data_dir, "documents"), width=2)

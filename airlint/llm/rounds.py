@@ -17,24 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlint.llm.hashing import pack, unpack
+
 #: What a part asks: sorted distinct keys, and a second value for each of them.
 Keys = tuple[np.ndarray, np.ndarray]
-_CODEC = "zstd"
 _ASKED = "part long, range long, n long, keys binary, extra binary"
 _ANSWERS = "part long, turn int, range long, n long, flags binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, so that their empty high bytes vanish."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
-    return pa.compress(planes.tobytes(), codec=_CODEC, asbytes=True)
-
-
-def _unpack(data: bytes, n: int, size: int = 8) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, n * size, codec=_CODEC, asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, n).T).view(f"u{size}")[:, 0]
-
-
 class Corpus:
     """Documents dealt into parts of about ``part_bytes`` of text by ranges of ``order``.
 
@@ -71,7 +61,7 @@ class Corpus:
             named, extra = keys(docs, answers)
             ends = np.searchsorted(named >> shift, np.arange(ranges + 1, dtype=np.uint64))
             rows = [
-                (part, r, b - a, _pack(np.diff(named[a:b], prepend=np.uint64(r << int(shift)))), _pack(extra[a:b]))
+                (part, r, b - a, pack(np.diff(named[a:b], prepend=np.uint64(r << int(shift)))), pack(extra[a:b]))
                 for r, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if b > a
             ]
             return _table(rows, ("part", pa.int64()), ("range", pa.int64()), ("n", pa.int64()),
@@ -80,11 +70,11 @@ class Corpus:
         def answered(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("part").to_pydict()
             sizes, start = rows["n"], np.uint64(rows["range"][0] << int(shift))
-            named = [np.cumsum(_unpack(k, n), dtype=np.uint64) + start for k, n in zip(rows["keys"], sizes)]
-            extra = [_unpack(e, n) for e, n in zip(rows["extra"], sizes)]
+            named = [np.cumsum(unpack(k, n), dtype=np.uint64) + start for k, n in zip(rows["keys"], sizes)]
+            extra = [unpack(e, n) for e, n in zip(rows["extra"], sizes)]
             part = np.repeat(np.arange(len(sizes)), sizes)
             flags = np.split(answer(np.concatenate(named), np.concatenate(extra), part), np.cumsum(sizes)[:-1])
-            out = [(p, turn, r, n, _pack(f.astype(np.uint8))) for p, r, n, f in zip(rows["part"], rows["range"], sizes, flags)]
+            out = [(p, turn, r, n, pack(f.astype(np.uint8))) for p, r, n, f in zip(rows["part"], rows["range"], sizes, flags)]
             return _table(out, ("part", pa.int64()), ("turn", pa.int32()), ("range", pa.int64()),
                           ("n", pa.int64()), ("flags", pa.binary()))
 
@@ -107,7 +97,7 @@ class Corpus:
         def both(docs: pa.Table, answers: pa.Table) -> pa.Table:
             got: dict[int, list[np.ndarray]] = {}
             for row in answers.sort_by([("turn", "ascending"), ("range", "ascending")]).to_pylist():
-                got.setdefault(row["turn"], []).append(_unpack(row["flags"], row["n"], 1))
+                got.setdefault(row["turn"], []).append(unpack(row["flags"], row["n"], 1))
             return make(docs["part"][0].as_py(), sorted_docs(docs), {k: np.concatenate(v) for k, v in got.items()})
 
         return self.docs.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(both, schema)
