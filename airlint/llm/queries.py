@@ -11,6 +11,7 @@ from airlint.llm.near_dedup import near_duplicates
 from airlint.llm.secrets import NAMED, as_text, find_secrets
 from airlint.llm.substring_dedup import remove_repeated_passages
 from airlint.llm.suffix_dedup import remove_repeated_bytes
+from airlint.llm.vector_dedup import similar_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,8 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their word pairs; the smallest id of each stays."""
     return near_duplicates(table(spark, data_dir, "documents"), width=2)
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with equal label and a cosine of 0.98 or more; the smallest id of each stays."""
+    return similar_vectors(table(spark, data_dir, "embeddings"))
