@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from airlint.llm.exact_dedup import exact_duplicates
 from airlint.llm.mixing import mix_sources
 from airlint.llm.near_dedup import near_duplicates
+from airlint.llm.quality import ACCEPTED, Strength, learn_quality, score_quality
 from airlint.llm.secrets import NAMED, as_text, find_secrets
+from airlint.llm.sentencepiece_sampling import sample_segmentations
 from airlint.llm.substring_dedup import remove_repeated_passages
 from airlint.llm.suffix_dedup import remove_repeated_bytes
+from airlint.llm.token_counts import count_tokens
+from airlint.llm.unigram import default_model
 from airlint.llm.vector_dedup import similar_vectors
 
 
@@ -61,3 +65,31 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors with equal label and a cosine of 0.98 or more; the smallest id of each stays."""
     return similar_vectors(table(spark, data_dir, "embeddings"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The number of tokens of each document. The model defaults to the one in TOKENIZER_DIR."""
+    return count_tokens(table(spark, data_dir, "documents"), model_file or default_model())
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of each document. The model defaults to the one in TOKENIZER_DIR."""
+    return sample_segmentations(table(spark, data_dir, "documents"), model_file or default_model())
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept back to measure the quality scores."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Strength:
+    """Learned from the labels that aren't held out."""
+    return learn_quality(docs, table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's text is, and whether it is good enough."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_quality(docs, quality_model(spark, docs, data_dir)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        F.when(F.col("score") >= ACCEPTED, 1).otherwise(0).alias("predicted"))
