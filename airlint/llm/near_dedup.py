@@ -26,6 +26,11 @@ _REGISTERS = BANDS * ROWS
 #: Base of the exponential scale, rate of the points, and the largest register value.
 _BASE, _RATE, _TOP = 1.001, 20.0, 2**16 - 1
 _SET_BITS = 48
+#: How often documents are compared with one of each bucket before the rest is compared in blocks.
+_PASSES = 3
+_BLOCK = 1024
+#: How far the estimate may fall short of a link: five times its deviation.
+_DOUBT = 0.13
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +113,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal sets are merged first. Each band's bucket then compares its documents with one of
     them at a time, and only documents that are still in different groups go on, so a
-    bucket of n copies costs n comparisons. What two such passes leave apart is compared in
-    full.
+    bucket of n copies costs n comparisons. What such passes leave apart is compared in
+    blocks, from which only likely pairs go on.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -145,9 +150,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     key = join(key, rows[:, :, r])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(batch["id"].to_numpy(), BANDS)), pa.array(np.repeat(batch["n"].to_numpy(), BANDS)),
-                    pa.array(key.reshape(-1).view(np.int64))], ["id", "n", "band"])
+                    pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(batch))), pa.array(key.reshape(-1).view(np.int64))],
+                    ["id", "n", "number", "band"])
 
-    bands = apart.select("id", "n", "registers").mapInArrow(banded, "id long, n long, band long")
+    bands = apart.select("id", "n", "registers").mapInArrow(banded, "id long, n long, number int, band long")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stage(bands.join(shared, "band"), "members")
 
@@ -166,7 +172,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             if len(batch):
                 a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, _REGISTERS) for c in ("registers_a", "registers_b"))
-                close = likely_similarity(a, b, batch["n_a"].to_numpy(), batch["n_b"].to_numpy()) > percent / 100 - 0.2
+                close = likely_similarity(a, b, batch["n_a"].to_numpy(), batch["n_b"].to_numpy()) > percent / 100 - _DOUBT
                 yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(close))
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,23 +192,50 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         """The pairs (a, b, n_a, n_b) that are similar enough."""
         near = pairs.where("100 * least(n_a, n_b) >= %d * greatest(n_a, n_b)" % percent).distinct()
         near = near.join(side(sketches, "a", "registers"), "a").join(side(sketches, "b", "registers"), "b")
-        near = near.mapInArrow(likely, "a long, b long, n_a long, n_b long")
+        return confirm(near.mapInArrow(likely, "a long, b long, n_a long, n_b long"))
+
+    def confirm(near: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
         return near.join(side(known, "a", "set"), "a").join(side(known, "b", "set"), "b").mapInArrow(confirmed, "a long, b long")
 
     edges = equal.select(F.col("id").alias("src"), F.col("first").alias("dst"))
     groups = candidates.select("id", F.col("id").alias("group"))
-    for turn in range(2):
+    for turn in range(_PASSES):
         open_bands = members if not turn else _unsettled(members.where("size > 2"), groups)
-        pick = F.struct((F.xxhash64("id", "band") if turn else F.col("id")).alias("order"), "id", "n")
+        pick = F.struct((F.xxhash64("id", "band", F.lit(turn)) if turn else F.col("id")).alias("order"), "id", "n")
         pivots = open_bands.groupBy("band").agg(F.min(pick).alias("p")).select("band", F.col("p.id").alias("b"), F.col("p.n").alias("n_b"))
         pairs = open_bands.join(pivots, "band").where("id != b").select(F.col("id").alias("a"), "b", F.col("n").alias("n_a"), "n_b")
         edges = stage(edges.unionByName(links(pairs).toDF("src", "dst")), f"edges{turn}")
         groups = stage(connected_components(candidates.withColumnRenamed("id", "node"), edges).toDF("id", "group"), f"groups{turn}")
+
+    def compared(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        """Likely pairs of different groups in a block of a band, where it is the first that they share."""
+        out = [np.zeros((4, 0), np.int64)]
+        if len(left) and len(right):
+            ids, n, group = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "n", "group"))
+            registers = [np.frombuffer(b"".join(t["registers"].to_pylist()), np.uint16).reshape(-1, _REGISTERS) for t in (left, right)]
+            band = left["number"][0].as_py()
+            for start in range(0, len(left), 8):
+                of = slice(start, start + 8)
+                small, large = np.minimum(n[0][of, None], n[1]), np.maximum(n[0][of, None], n[1])
+                i, j = np.nonzero((ids[0][of, None] < ids[1]) & (group[0][of, None] != group[1]) & (100 * small >= percent * large))
+                a, b = registers[0][i + start], registers[1][j]
+                first = (a == b).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
+                i, j, a, b = i[first] + start, j[first], a[first], b[first]
+                close = likely_similarity(a, b, n[0][i], n[1][j]) > percent / 100 - _DOUBT
+                out.append(np.stack([ids[0][i], ids[1][j], n[0][i], n[1][j]])[:, close])
+        return pa.table(dict(zip(("a", "b", "n_a", "n_b"), np.concatenate(out, axis=1))))
+
     left = _unsettled(members.where("size > 2"), groups)
-    pairs = left.toDF(*[c if c == "band" else f"{c}_a" for c in left.columns]).join(
-        left.toDF(*[c if c == "band" else f"{c}_b" for c in left.columns]), "band"
-    ).where("id_a < id_b and group_a != group_b and 100 * least(n_a, n_b) >= %d * greatest(n_a, n_b)" % percent)
-    rest = links(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b")).toDF("src", "dst")
+    lengths = left.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
+    stage(left.join(lengths, "band").join(sketches.select("id", "registers"), "id"), "left")
+
+    def blocks(own: str, other: str) -> DataFrame:
+        rows = spark.read.parquet(f"{folder}/left").withColumn(own, F.pmod(F.xxhash64("id"), F.col("blocks")))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).groupBy("band", "row", "column")
+
+    likely_pairs = blocks("row", "column").cogroup(blocks("column", "row")).applyInArrow(compared, "a long, b long, n_a long, n_b long")
+    rest = confirm(likely_pairs).toDF("src", "dst")
     found = connected_components(texts.select(F.col("id").alias("node")).distinct(), edges.unionByName(rest))
     return sketches.select("id", "n").join(found, F.col("id") == F.col("node")).select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
