@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from airlint.llm.hashing import mix, slices
 from airlint.llm.unigram import BLANK, Lattice, Vocabulary
 
+#: Log of a share that is nothing beside 1.
+_NEGLIGIBLE = 60.0
 _SCHEMA = "doc_id long, sample int, ids array<int>, log_probability double, log_inclusion double, exact boolean"
 
 
@@ -86,15 +88,17 @@ def _segmentations(sampler: _Sampler, codes: np.ndarray, key: int, first: np.nda
         found.append((path, float(before[-1]), top))
         seed = mix(np.array([seed]))[0]
         # What is left at each node of the path, from the one where this path left another.
-        left = -np.expm1(log_p[depth:])
+        # Nodes behind so unlikely a start that double precision can't add their share are left out.
+        far = depth + int(np.searchsorted(before[depth] - before[depth:-1], _NEGLIGIBLE))
+        left = -np.expm1(log_p[depth:far])
         if len(left):
             out = (*barred, int(path[depth]))
             left[0] = 1 - np.exp(sampler.log_p[list(out)]).sum()
             left[left < 1e-12] = 0
             with np.errstate(divide="ignore"):
-                place = before[depth:-1] + np.log(left)
+                place = before[depth:far] + np.log(left)
             next_ = _below(top, place, _uniform(seed + np.arange(1, len(left) + 1, dtype=np.uint64)))
-            for i in np.argsort(-next_)[: k + 1 - len(found) if k >= len(found) else 0]:
+            for i in np.argsort(-next_)[: k + 1 - len(found)]:
                 if np.isfinite(next_[i]):
                     at = depth + int(i)
                     heapq.heappush(queue, (-float(next_[i]), len(found), at, path, out if i == 0 else (int(path[at]),)))
@@ -162,8 +166,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
     The ``samples`` segmentations of a text differ from each other and are drawn without
     replacement by their probability to the power of ``sharpness``, in order from 1 up. A
     text that has fewer gives fewer rows. ``log_inclusion`` is the log of the chance to be
-    among them, given the rest. ``exact`` tells that the ids decode to the text again,
-    which fails where it holds U+2581 itself, or unknown characters without byte pieces.
+    among them, given the rest. ``exact`` tells that the ids of the first sample
+    decode to the text again, which fails where it holds U+2581 itself, or unknown characters without byte pieces.
     Draws depend on ``seed`` and the id, so rows that repeat an id and text agree. Null and
     empty texts have one segmentation without ids. A null id counts as 0 for the draws.
     Other columns are ignored. The model file is read by the driver alone.
@@ -194,7 +198,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
                     first = taken[cuts[i] : cuts[i + 1]]
                     for n, (path, log_p, score) in enumerate(_segmentations(sampler, codes[i], int(keys[i]), first, samples), 1):
                         ids = _ids(sampler.lattice, sampler.edges[path])
-                        rows.append((doc, n, ids.astype(np.int32), log_p, score, decode(own, ids) == text))
+                        exact = decode(own, ids) == text if n == 1 else exact
+                        rows.append((doc, n, ids.astype(np.int32), log_p, score, exact))
                 columns = list(zip(*rows))
                 kinds = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.bool_())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "sample", "ids", "log_probability", "log_inclusion", "exact"])

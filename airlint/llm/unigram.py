@@ -68,7 +68,7 @@ class Vocabulary:
 
     @cached_property
     def lengths(self) -> np.ndarray:
-        return np.array([len(p) for p in self.pieces])
+        return np.array([len(p) for p in self.pieces], np.int32)
 
     @cached_property
     def unit(self) -> re.Pattern:
@@ -93,15 +93,15 @@ class Lattice:
         self.last = np.cumsum(size + 1) - 1
         self.first = self.last - size
         self.text = "\0".join(units) + "\0"
-        found = np.fromiter(chain.from_iterable(vocabulary.automaton.iter(self.text)), np.int64)
+        found = np.fromiter(chain.from_iterable(vocabulary.automaton.iter(self.text)), np.int32)
         end, piece = found[::2] + 1, found[1::2]
         start = end - vocabulary.lengths[piece]
         alone = np.ones(len(self.text), bool)
         alone[start[end - start == 1]] = alone[self.last] = False
-        unknown = np.flatnonzero(alone)
+        unknown = np.flatnonzero(alone).astype(np.int32)
         self.start = np.concatenate([start, unknown])
         self.end = np.concatenate([end, unknown + 1])
-        self.piece = np.concatenate([piece, np.full(len(unknown), -1)])
+        self.piece = np.concatenate([piece, np.full(len(unknown), -1, np.int32)])
         least = vocabulary.scores[vocabulary.ordinary].min()
         self.score = np.concatenate([vocabulary.scores[piece], np.full(len(unknown), least - _UNKNOWN_PENALTY)])
         self.unit_of = np.repeat(np.arange(len(units)), size + 1)
