@@ -201,10 +201,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     edges = equal.select(F.col("id").alias("src"), F.col("first").alias("dst"))
     groups = candidates.select("id", F.col("id").alias("group"))
     for turn in range(_PASSES):
-        open_bands = members if not turn else _unsettled(members.where("size > 2"), groups)
-        pick = F.struct((F.xxhash64("id", "band", F.lit(turn)) if turn else F.col("id")).alias("order"), "id", "n")
-        pivots = open_bands.groupBy("band").agg(F.min(pick).alias("p")).select("band", F.col("p.id").alias("b"), F.col("p.n").alias("n_b"))
-        pairs = open_bands.join(pivots, "band").where("id != b").select(F.col("id").alias("a"), "b", F.col("n").alias("n_a"), "n_b")
+        open_bands = _unsettled(members.where("size > 2"), groups) if turn else members.withColumn("group", F.col("id"))
+        pick = F.struct((F.xxhash64("id", "band", F.lit(turn)) if turn else F.col("id")).alias("order"), "id", "n", "group")
+        pivots = open_bands.groupBy("band").agg(F.min(pick).alias("p")).select(
+            "band", F.col("p.id").alias("b"), F.col("p.n").alias("n_b"), F.col("p.group").alias("group_b"))
+        pairs = open_bands.join(pivots, "band").where("group != group_b").select(F.col("id").alias("a"), "b", F.col("n").alias("n_a"), "n_b")
         edges = stage(edges.unionByName(links(pairs).toDF("src", "dst")), f"edges{turn}")
         groups = stage(connected_components(candidates.withColumnRenamed("id", "node"), edges).toDF("id", "group"), f"groups{turn}")
 
@@ -214,11 +215,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         if len(left) and len(right):
             ids, n, group = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "n", "group"))
             registers = [np.frombuffer(b"".join(t["registers"].to_pylist()), np.uint16).reshape(-1, _REGISTERS) for t in (left, right)]
-            band = left["number"][0].as_py()
+            band, apart = left["number"][0].as_py(), right["apart"].to_numpy()
             for start in range(0, len(left), 8):
                 of = slice(start, start + 8)
                 small, large = np.minimum(n[0][of, None], n[1]), np.maximum(n[0][of, None], n[1])
-                i, j = np.nonzero((ids[0][of, None] < ids[1]) & (group[0][of, None] != group[1]) & (100 * small >= percent * large))
+                i, j = np.nonzero(((ids[0][of, None] < ids[1]) | ~apart) & (group[0][of, None] != group[1]) & (100 * small >= percent * large))
                 a, b = registers[0][i + start], registers[1][j]
                 first = (a == b).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
                 i, j, a, b = i[first] + start, j[first], a[first], b[first]
@@ -227,14 +228,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.table(dict(zip(("a", "b", "n_a", "n_b"), np.concatenate(out, axis=1))))
 
     left = _unsettled(members.where("size > 2"), groups)
-    lengths = left.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
-    stage(left.join(lengths, "band").join(sketches.select("id", "registers"), "id"), "left")
+    lengths = left.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"), F.mode("group", True).alias("main"))
+    stage(left.join(lengths, "band").withColumn("apart", F.col("group") != F.col("main")), "left")
 
-    def blocks(own: str, other: str) -> DataFrame:
-        rows = spark.read.parquet(f"{folder}/left").withColumn(own, F.pmod(F.xxhash64("id"), F.col("blocks")))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).groupBy("band", "row", "column")
+    def blocks(own: str, other: str, which: str) -> DataFrame:
+        rows = spark.read.parquet(f"{folder}/left").where(which).withColumn(own, F.pmod(F.xxhash64("id"), F.col("blocks")))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        return rows.join(spark.read.parquet(f"{folder}/sketches").select("id", "registers"), "id").groupBy("band", "row", "column")
 
-    likely_pairs = blocks("row", "column").cogroup(blocks("column", "row")).applyInArrow(compared, "a long, b long, n_a long, n_b long")
+    # One side of a pair is always outside its band's largest group.
+    likely_pairs = blocks("row", "column", "apart").cogroup(blocks("column", "row", "true")).applyInArrow(
+        compared, "a long, b long, n_a long, n_b long")
     rest = confirm(likely_pairs).toDF("src", "dst")
     found = connected_components(texts.select(F.col("id").alias("node")).distinct(), edges.unionByName(rest))
     return sketches.select("id", "n").join(found, F.col("id") == F.col("node")).select(
