@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A quoted field: quote, then any run of non-quote characters, doubled quotes and
-# (optionally) backslash escapes, then the closing quote.
-_QUOTED_WITH_BACKSLASH = r'"(?:[^"\\]|""|\\[\s\S])*"'
-_QUOTED_PLAIN = r'"(?:[^"]|"")*"'
+# (optionally) backslash escapes, then the closing quote. Possessive runs keep the
+# matcher from recursing, so a field may have any length.
+_QUOTED_WITH_BACKSLASH = r'"[^"\\]*+(?:(?:""|\\[\s\S])[^"\\]*+)*+"'
+_QUOTED_PLAIN = r'"[^"]*+(?:""[^"]*+)*+"'
 
 # Tokens that stand for null.
 NULL_TOKENS = ("\\N", "", '""')

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from airlint.session import shared_dir
 
 
+_LINKS_PER_PARTITION = 200_000
+
+
 def nodes_of(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Every airport ID plus every non-null airport ID that routes reference."""
     ends = routes.select(
@@ -58,7 +61,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        links = _hang_smaller(_hang_larger(links)).checkpoint(eager=True)
+        # Few links are kept in few partitions, or rounds would mostly write tiny files.
+        parts = 1 + state[0] // _LINKS_PER_PARTITION
+        links = _hang_smaller(_hang_larger(links).coalesce(parts)).coalesce(parts).checkpoint(eager=True)
     return nodes.select("node").join(links, "node", "left").select(
         "node", F.coalesce("parent", "node").alias("component")
     )

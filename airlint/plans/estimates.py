@@ -93,4 +93,4 @@ def sampled_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("share", F.col("flagged_rows") / F.col("sampled_rows"))
+    return out.withColumn("share", F.try_divide("flagged_rows", "sampled_rows"))

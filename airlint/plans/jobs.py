@@ -43,8 +43,7 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def _message(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return (text[0] if text else type(exc).__name__)[:1000]
+    return str(exc).strip() or type(exc).__name__
 
 
 def run_checks(

@@ -45,16 +45,17 @@ def write_result(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errori
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
-    """Read a written result back with its declared schema."""
+    """Read a written result back with its declared schema.
+
+    CSV columns are found by their header, in any order; one that a file lacks is null.
+    """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    found = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    return found.select(*[
+        (F.col(f"`{f.name}`") if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema
+    ])
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from airlint.operators.keys import (
 from airlint.operators.sequence import number_rows
 from airlint.operators.summary import ROUTE_KEYS, anomaly_summary_of_triples, triple_counts
 from airlint.schemas import AIRPORTS, FEED_SCHEMA, ROUTES
-from airlint.sources.attempts import new_attempt, read_batches
+from airlint.sources.attempts import committed_batches, new_attempt, read_batches
 from airlint.sources.feeds import parse_lines
 
 LINE = ["file_name", "line_no"]
@@ -174,10 +174,10 @@ class AirportMerge:
             new_attempt(f"{self.root}/quarantine/batch={batch_id}"))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        inserted = read_batches(spark, f"{self.root}/inserted")
-        last = inserted.agg(F.max("batch")).scalar()
+        # The newest batch counts even if a redelivery left it without new airports.
+        done = committed_batches(spark, f"{self.root}/inserted")
         return self.stored.select(*AIRPORTS.names).unionByName(
-            inserted.where(F.col("batch") == last).select(*AIRPORTS.names)
+            spark.read.parquet(done[max(done)]).select(*AIRPORTS.names)
         )
 
 
