@@ -11,6 +11,7 @@ shingle sets decide the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ _SET_BITS = 48
 #: How often documents are compared with one of each bucket before the rest is compared in blocks.
 _PASSES = 3
 _BLOCK = 1024
+#: Bytes of packed shingle sets on each side of a block in which pairs are confirmed.
+_SET_BYTES = 16 << 20
 #: How far the estimate may fall short of a link: five times its deviation.
 _DOUBT = 0.13
 
@@ -114,7 +117,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Equal sets are merged first. Each band's bucket then compares its documents with one of
     them at a time, and only documents that are still in different groups go on, so a
     bucket of n copies costs n comparisons. What such passes leave apart is compared in
-    blocks, from which only likely pairs go on.
+    blocks, which return links alone.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -163,10 +166,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 ids, first = shingle_sets(batch["text"], width)
                 parts = np.split(ids, first[1:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"], pa.array([pack(np.diff(p, prepend=np.uint64(0))) for p in parts], pa.binary())], ["id", "set"])
+                    [batch["id"], pa.array(np.diff(first)), pa.array([pack(np.diff(p, prepend=np.uint64(0))) for p in parts], pa.binary())],
+                    ["id", "n", "set"])
 
     candidates = members.select("id").distinct()
-    known = stage(texts.mapInArrow(sets, "id long, set binary").join(candidates, "id", "left_semi"), "sets")
+    known = stage(texts.mapInArrow(sets, "id long, n long, set binary").join(candidates, "id", "left_semi"), "sets")
+    sides = -(-(known.agg(F.sum(F.octet_length("set"))).first()[0] or 1) // _SET_BYTES)
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,27 +181,34 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(close))
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs that are similar enough, from rows in which each block's sets come before its pairs."""
+        block, held = None, {}
         for batch in batches:
             linked = []
-            for row in batch.to_pylist():
-                a, b = (np.cumsum(unpack(row[f"set_{c}"], row[f"n_{c}"])) for c in "ab")
-                both = np.searchsorted(b, a)
-                both = int((b[np.minimum(both, len(b) - 1)] == a).sum())
-                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            for of, a, b, n, packed in zip(*(batch[c].to_pylist() for c in ("block", "a", "b", "n", "set"))):
+                if of != block:
+                    block, held = of, {}
+                if b is None:
+                    held.setdefault(a, []).append(np.cumsum(unpack(packed, n)))
+                linked.append(b is not None and any(_similar(x, y, percent) for x in held[a] for y in held[b]))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     def side(df: DataFrame, name: str, column: str) -> DataFrame:
         return df.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b, n_a, n_b) that are similar enough."""
         near = pairs.where("100 * least(n_a, n_b) >= %d * greatest(n_a, n_b)" % percent).distinct()
         near = near.join(side(sketches, "a", "registers"), "a").join(side(sketches, "b", "registers"), "b")
-        return confirm(near.mapInArrow(likely, "a long, b long, n_a long, n_b long"))
+        return confirm(near.mapInArrow(likely, "a long, b long, n_a long, n_b long"), name)
 
-    def confirm(near: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough."""
-        return near.join(side(known, "a", "set"), "a").join(side(known, "b", "set"), "b").mapInArrow(confirmed, "a long, b long")
+    def confirm(near: DataFrame, name: str) -> DataFrame:
+        """The pairs whose full sets are similar enough. A set is sent once to each block of pairs, not to each pair."""
+        row, column = (F.pmod(F.xxhash64(c), F.lit(sides)) for c in "ab")
+        pairs = stage(near.select((row * sides + column).alias("block"), "a", "b"), name)
+        needed = pairs.select("block", F.explode(F.array("a", "b")).alias("id")).distinct().join(known.where("n > 0"), "id")
+        rows = needed.withColumnRenamed("id", "a").unionByName(pairs, allowMissingColumns=True)
+        return rows.repartition("block").sortWithinPartitions("block", F.col("b").isNotNull()).mapInArrow(confirmed, "a long, b long")
 
     edges = equal.select(F.col("id").alias("src"), F.col("first").alias("dst"))
     groups = candidates.select("id", F.col("id").alias("group"))
@@ -206,15 +218,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         pivots = open_bands.groupBy("band").agg(F.min(pick).alias("p")).select(
             "band", F.col("p.id").alias("b"), F.col("p.n").alias("n_b"), F.col("p.group").alias("group_b"))
         pairs = open_bands.join(pivots, "band").where("group != group_b").select(F.col("id").alias("a"), "b", F.col("n").alias("n_a"), "n_b")
-        edges = stage(edges.unionByName(links(pairs).toDF("src", "dst")), f"edges{turn}")
+        edges = stage(edges.unionByName(links(pairs, f"likely{turn}").toDF("src", "dst")), f"edges{turn}")
         groups = stage(connected_components(candidates.withColumnRenamed("id", "node"), edges).toDF("id", "group"), f"groups{turn}")
 
     def compared(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        """Likely pairs of different groups in a block of a band, where it is the first that they share."""
-        out = [np.zeros((4, 0), np.int64)]
+        """Similar pairs of different groups in a block of a band, where it is the first that they share."""
+        out = [np.zeros((2, 0), np.int64)]
         if len(left) and len(right):
             ids, n, group = ([t[c].to_numpy() for t in (left, right)] for c in ("id", "n", "group"))
             registers = [np.frombuffer(b"".join(t["registers"].to_pylist()), np.uint16).reshape(-1, _REGISTERS) for t in (left, right)]
+            packed = [t["set"].to_pylist() for t in (left, right)]
+            held = cache(lambda side, at: np.cumsum(unpack(packed[side][at], int(n[side][at]))))
             band, apart = left["number"][0].as_py(), right["apart"].to_numpy()
             for start in range(0, len(left), 8):
                 of = slice(start, start + 8)
@@ -224,8 +238,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 first = (a == b).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
                 i, j, a, b = i[first] + start, j[first], a[first], b[first]
                 close = likely_similarity(a, b, n[0][i], n[1][j]) > percent / 100 - _DOUBT
-                out.append(np.stack([ids[0][i], ids[1][j], n[0][i], n[1][j]])[:, close])
-        return pa.table(dict(zip(("a", "b", "n_a", "n_b"), np.concatenate(out, axis=1))))
+                i, j = i[close], j[close]
+                linked = np.array([_similar(held(0, x), held(1, y), percent) for x, y in zip(i.tolist(), j.tolist())], bool)
+                out.append(np.stack([ids[0][i], ids[1][j]])[:, linked])
+        return pa.table(dict(zip(("src", "dst"), np.concatenate(out, axis=1))))
 
     left = _unsettled(members.where("size > 2"), groups)
     lengths = left.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"), F.mode("group", True).alias("main"))
@@ -234,18 +250,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def blocks(own: str, other: str, which: str) -> DataFrame:
         rows = spark.read.parquet(f"{folder}/left").where(which).withColumn(own, F.pmod(F.xxhash64("id"), F.col("blocks")))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        return rows.join(spark.read.parquet(f"{folder}/sketches").select("id", "registers"), "id").groupBy("band", "row", "column")
+        rows = rows.join(spark.read.parquet(f"{folder}/sketches").select("id", "n", "registers"), ["id", "n"])
+        return rows.join(spark.read.parquet(f"{folder}/sets"), ["id", "n"]).groupBy("band", "row", "column")
 
     # One side of a pair is always outside its band's largest group.
-    likely_pairs = blocks("row", "column", "apart").cogroup(blocks("column", "row", "true")).applyInArrow(
-        compared, "a long, b long, n_a long, n_b long")
-    rest = confirm(likely_pairs).toDF("src", "dst")
+    rest = blocks("row", "column", "apart").cogroup(blocks("column", "row", "true")).applyInArrow(compared, "src long, dst long")
     found = connected_components(texts.select(F.col("id").alias("node")).distinct(), edges.unionByName(rest))
     return sketches.select("id", "n").join(found, F.col("id") == F.col("node")).select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"))
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have ``percent`` of their union in common."""
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of bands whose documents are in more than one group."""
     grouped = members.join(groups, "id")
