@@ -43,6 +43,22 @@ def committed_attempt(spark: SparkSession, base: str) -> str | None:
     return done[-1] if done else None
 
 
+def attempts_by_age(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """The complete attempts under ``base`` with the time each was finished, oldest first."""
+    done = []
+    for path in _children(spark, base):
+        if path.rsplit("/", 1)[-1].startswith("attempt=") and _complete(spark, path):
+            fs, marker = _fs(spark, f"{path}/_SUCCESS")
+            done.append((fs.getFileStatus(marker).getModificationTime(), path))
+    return sorted(done)
+
+
+def named_batches(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The folder of each batch under ``folder``, by the batch's name."""
+    names = {p: p.rsplit("/", 1)[-1] for p in _children(spark, folder)}
+    return {n.removeprefix("batch="): p for p, n in names.items() if n.startswith("batch=")}
+
+
 def committed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
     """For every ``<folder>/batch=<n>``, its chosen complete attempt folder."""
     out = {}

@@ -76,6 +76,30 @@ class TableSet:
     ) -> TableSet:
         return cls(spark, write_root, {n: [table_path(snapshot_root, n)] for n in names})
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, write_root: str, names: list[str], snapshot_root: str | None = None
+    ) -> TableSet:
+        """The tables as earlier sessions left them in ``write_root``.
+
+        ``snapshot_root`` is the one that the set was started from, if any. The newest
+        ``overwrite`` of a table takes its place, and that of all batches before it.
+        """
+        from airlint.sources.attempts import attempts_by_age, named_batches
+
+        tables = cls(spark, write_root)
+        for name in names:
+            if snapshot_root:
+                tables.locations[name] = [table_path(snapshot_root, name)]
+            replaced_at = -1
+            for replaced_at, path in attempts_by_age(spark, f"{tables.target(name)}/replaced")[-1:]:
+                tables.locations[name] = [path]
+            for batch, folder in named_batches(spark, tables.target(name)).items():
+                for at, path in attempts_by_age(spark, folder)[-1:]:
+                    if at > replaced_at:
+                        tables.adopt(name, batch, path)
+        return tables
+
     def read(self, name: str, without_batch: str | None = None) -> DataFrame:
         """All rows of a table; ``without_batch`` leaves out one appended batch, so a
         retried load step sees the table as it was before its own first attempt."""
