@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlint.llm.hashing import join, mix, pack, slices, text_bytes, unpack, windows, words
@@ -243,15 +243,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 out.append(np.stack([ids[0][i], ids[1][j]])[:, linked])
         return pa.table(dict(zip(("src", "dst"), np.concatenate(out, axis=1))))
 
+    def block_count(which: str) -> Column:
+        """Into how many blocks a band's members go, by their number and the bytes of their sets."""
+        rows, shingles = F.count_if(F.expr(which)), F.sum(F.when(F.expr(which), F.col("n")))
+        return F.ceil(F.greatest(rows / _BLOCK, shingles * (_SET_BITS // 8) / _SET_BYTES))
+
     left = _unsettled(members.where("size > 2"), groups)
-    lengths = left.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"), F.mode("group", True).alias("main"))
-    stage(left.join(lengths, "band").withColumn("apart", F.col("group") != F.col("main")), "left")
+    left = left.join(left.groupBy("band").agg(F.mode("group", True).alias("main")), "band").withColumn("apart", F.col("group") != F.col("main"))
+    stage(stage(left, "left").groupBy("band").agg(block_count("apart").alias("rows"), block_count("true").alias("columns")), "blocks")
 
     def blocks(own: str, other: str, which: str) -> DataFrame:
-        rows = spark.read.parquet(f"{folder}/left").where(which).withColumn(own, F.pmod(F.xxhash64("id"), F.col("blocks")))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        rows = rows.join(spark.read.parquet(f"{folder}/sketches").select("id", "n", "registers"), ["id", "n"])
-        return rows.join(spark.read.parquet(f"{folder}/sets"), ["id", "n"]).groupBy("band", "row", "column")
+        """Members spread over their side's blocks, each sent to all blocks of the other side."""
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in ("left", "blocks", "sketches", "sets")}
+        rows = tables["left"].where(which).join(tables["blocks"], "band").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+        rows = rows.join(tables["sketches"].select("id", "n", "registers"), ["id", "n"])
+        return rows.join(tables["sets"], ["id", "n"]).groupBy("band", "row", "column")
 
     # One side of a pair is always outside its band's largest group.
     rest = blocks("row", "column", "apart").cogroup(blocks("column", "row", "true")).applyInArrow(compared, "src long, dst long")

@@ -92,8 +92,9 @@ def test_repeated_bytes_go(docs, rows, part_bytes):
     assert got == want
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_near_duplicates_are_the_components_of_all_links(docs, rows, width):
+@pytest.mark.parametrize("width, block", [(2, 1024), (5, 1024), (5, 3)])
+def test_near_duplicates_are_the_components_of_all_links(docs, rows, width, block, monkeypatch):
+    monkeypatch.setattr("airlint.llm.near_dedup._BLOCK", block)
     sets, root = {}, {}
     for i, text, *_ in rows:
         found = WORD.findall(lower(text or ""))
