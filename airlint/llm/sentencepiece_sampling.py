@@ -10,7 +10,9 @@ share one smaller sum each. Only siblings with the largest sum are opened again.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Generator, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,14 @@ from airlint.llm.unigram import BLANK, Lattice, Vocabulary
 
 #: Log of a share that is nothing beside 1.
 _NEGLIGIBLE = 60.0
+#: Characters of different units above which a task forgets their lattices.
+_KEPT = 3_000_000
+#: Walks to take: the nodes that they start at, and their seeds.
+_Walks = tuple[np.ndarray, np.ndarray]
+#: A path with its log probability and log inclusion score.
+_Found = tuple[np.ndarray, float, float]
+#: A search asks for walks and is sent the edges taken, in order.
+_Search = Generator[_Walks, np.ndarray, list[_Found]]
 _SCHEMA = "doc_id long, sample int, ids array<int>, log_probability double, log_inclusion double, exact boolean"
 
 
@@ -30,17 +40,44 @@ def _uniform(seed: np.ndarray) -> np.ndarray:
 
 
 class _Sampler:
-    """Random paths through the units of several texts."""
-
-    def __init__(self, lattice: Lattice, sharpness: float):
-        self.lattice = lattice
-        self.edges, self.begin, self.log_p = lattice.chances(sharpness)
-        node = lattice.start[self.edges]
-        upto = np.cumsum(np.exp(self.log_p))
-        self.upto = upto - np.concatenate([[0.0], upto])[self.begin[node]]
-        self.to = lattice.end[self.edges]
-        self.stop = np.zeros(len(lattice.text), bool)
-        self.stop[lattice.last] = True
+    """Random paths through units, whose lattices are kept for later texts.
+
+    Nodes and edges are numbered through all lattices, edges by the node that they start at.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, sharpness: float):
+        self.vocabulary, self.sharpness = vocabulary, sharpness
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.text = ""
+        self.first, self.begin, self.stop = np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, bool)
+        self.start, self.to, self.piece = (np.zeros(0, np.int32) for _ in range(3))
+        self.log_p, self.upto = np.zeros(0), np.zeros(0)
+
+    def codes(self, texts: list[str]) -> list[np.ndarray]:
+        """The numbers of each text's units, valid until the next call."""
+        if len(self.text) > _KEPT:
+            self._forget()
+        known = len(self.number)
+        codes = [np.fromiter(map(self.number.__getitem__, self.vocabulary.units(t)), np.int64) for t in texts]
+        if len(self.number) > known:
+            self._add(Lattice(self.vocabulary, list(islice(self.number, known, None))))
+        return codes
+
+    def _add(self, lattice: Lattice) -> None:
+        nodes, edges = len(self.text), len(self.piece)
+        order, begin, log_p = lattice.chances(self.sharpness)
+        upto = np.cumsum(np.exp(log_p))
+        upto -= np.concatenate([[0.0], upto])[begin[lattice.start[order]]]
+        stop = np.zeros(len(lattice.text), bool)
+        stop[lattice.last] = True
+        new = {"first": lattice.first + nodes, "begin": begin[1:] + edges, "stop": stop, "start": lattice.start[order] + nodes,
+               "to": lattice.end[order] + nodes, "piece": lattice.piece[order], "log_p": log_p, "upto": upto}
+        for name, values in new.items():
+            setattr(self, name, np.concatenate([getattr(self, name), values]))
+        self.text += lattice.text
 
     def walk(self, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From each node to the end of its unit: which walk, and which edge, in order."""
@@ -66,6 +103,23 @@ class _Sampler:
         order = np.argsort(walks, kind="stable")
         return walks[order], taken[order]
 
+    def run(self, searches: list[_Search]) -> list[list[_Found]]:
+        """What the searches find. The walks that they ask for are taken together."""
+        found, waiting, walked = [[] for _ in searches], range(len(searches)), [None] * len(searches)
+        while True:
+            asked, still = [], []
+            for i, answer in zip(waiting, walked):
+                try:
+                    asked.append(searches[i].send(answer))
+                    still.append(i)
+                except StopIteration as end:
+                    found[i] = end.value
+            if not still:
+                return found
+            nodes, seeds = (np.concatenate(parts) for parts in zip(*asked))
+            walk, taken = self.walk(nodes, seeds)
+            waiting, walked = still, np.split(taken, np.searchsorted(walk, np.cumsum([len(n) for n, _ in asked])[:-1]))
+
 
 def _below(top: float, location: np.ndarray, draw: np.ndarray) -> np.ndarray:
     """Gumbel variables at ``location`` that are known to be smaller than ``top``."""
@@ -74,12 +128,10 @@ def _below(top: float, location: np.ndarray, draw: np.ndarray) -> np.ndarray:
         return -np.logaddexp(-top, -free)
 
 
-def _segmentations(sampler: _Sampler, codes: np.ndarray, key: int, first: np.ndarray, k: int) -> list[tuple[np.ndarray, float, float]]:
-    """Up to k distinct paths of one text with their log probability and log inclusion score.
-
-    ``codes`` are the text's units and ``first`` a random path through them.
-    """
-    seed = np.uint64(key)
+def _segmentations(sampler: _Sampler, codes: np.ndarray, key: np.uint64, k: int) -> _Search:
+    """Up to k distinct paths of one text, with ``codes`` as its units."""
+    first = yield sampler.first[codes], mix(key + np.arange(len(codes), dtype=np.uint64))
+    seed = key
     top = -np.log(-np.log(_uniform(np.array([seed]))[0]))
     found, queue, path, depth, barred = [], [], first, 0, ()
     while True:
@@ -106,35 +158,34 @@ def _segmentations(sampler: _Sampler, codes: np.ndarray, key: int, first: np.nda
             break
         top, _, depth, old, barred = heapq.heappop(queue)
         top = -top
-        path = _branch(sampler, codes, old, depth, barred, mix(np.array([~seed]))[0])
+        path = yield from _branch(sampler, codes, old, depth, barred, mix(np.array([~seed]))[0])
     floor = -queue[0][0] if queue else -np.inf
     # The chance to be drawn, given the largest sum that was not.
     score = lambda log_p: 0.0 if floor == -np.inf else float(np.log(-np.expm1(-np.exp(log_p - floor)))) if log_p - floor > -30 else log_p - floor
     return [(path, log_p, score(log_p)) for path, log_p, _ in found]
 
 
-def _branch(sampler: _Sampler, codes: np.ndarray, old: np.ndarray, depth: int, barred: tuple, seed: np.uint64) -> np.ndarray:
+def _branch(sampler: _Sampler, codes: np.ndarray, old: np.ndarray, depth: int, barred: tuple, seed: np.uint64) -> Generator[_Walks, np.ndarray, np.ndarray]:
     """A random path that follows ``old`` for ``depth`` edges and then takes none of ``barred``."""
-    lattice = sampler.lattice
-    node = lattice.start[sampler.edges[old[depth]]]
+    node = sampler.start[old[depth]]
     choice = np.setdiff1d(np.arange(sampler.begin[node], sampler.begin[node + 1]), barred)
     weight = np.cumsum(np.exp(sampler.log_p[choice] - sampler.log_p[choice].max()))
     edge = choice[np.searchsorted(weight, _uniform(np.array([seed ^ np.uint64(1)]))[0] * weight[-1])]
     done = int(sampler.stop[sampler.to[old[:depth]]].sum())
-    nodes = np.concatenate([[sampler.to[edge]], lattice.first[codes[done + 1 :]]])
-    rest = sampler.walk(nodes, mix(seed + np.arange(len(nodes), dtype=np.uint64)))[1]
+    nodes = np.concatenate([[sampler.to[edge]], sampler.first[codes[done + 1 :]]])
+    rest = yield nodes, mix(seed + np.arange(len(nodes), dtype=np.uint64))
     return np.concatenate([old[:depth], [edge], rest])
 
 
-def _ids(lattice: Lattice, edges: np.ndarray) -> np.ndarray:
+def _ids(sampler: _Sampler, edges: np.ndarray) -> np.ndarray:
     """Piece ids of a path, with unknown characters as their bytes."""
-    own, piece = lattice.vocabulary, lattice.piece[edges]
+    own, piece = sampler.vocabulary, sampler.piece[edges]
     odd = np.flatnonzero(piece < 0)
     if not len(odd):
         return piece
     if own.bytes_ is None:
         return np.where(piece < 0, own.unknown, piece)
-    parts = [own.bytes_[np.frombuffer(lattice.text[i].encode(), np.uint8)] for i in lattice.start[edges[odd]]]
+    parts = [own.bytes_[np.frombuffer(sampler.text[i].encode(), np.uint8)] for i in sampler.start[edges[odd]]]
     many = np.ones(len(piece), np.int64)
     many[odd] = [len(p) for p in parts]
     out = np.repeat(piece, many)
@@ -176,28 +227,16 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vocabulary.value
+        sampler = _Sampler(own, sharpness)
         for whole in batches:
-            for batch in slices(whole, "text", 3 << 20):
+            for batch in slices(whole, "text"):
                 texts = [t or "" for t in batch["text"].to_pylist()]
-                number: dict[str, int] = {}
-                codes = [np.array([number.setdefault(u, len(number)) for u in own.units(t)], np.int64) for t in texts]
-                sampler = _Sampler(Lattice(own, list(number)), sharpness) if number else None
                 keys = mix(batch["id"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(seed << 32))
-                many = np.array([len(c) for c in codes])
-                ends = np.cumsum(many)
-                if sampler:
-                    place = np.arange(ends[-1]) - np.repeat(ends - many, many)
-                    seeds = mix(np.repeat(keys, many) + place.astype(np.uint64))
-                    walk, taken = sampler.walk(sampler.lattice.first[np.concatenate(codes)], seeds)
-                    cuts = np.searchsorted(walk, np.append(0, ends))
+                found = sampler.run([_segmentations(sampler, c, key, samples) for c, key in zip(sampler.codes(texts), keys)])
                 rows = []
-                for i, (doc, text) in enumerate(zip(batch["id"].to_pylist(), texts)):
-                    if not text:
-                        rows.append((doc, 1, np.zeros(0, np.int32), 0.0, 0.0, True))
-                        continue
-                    first = taken[cuts[i] : cuts[i + 1]]
-                    for n, (path, log_p, score) in enumerate(_segmentations(sampler, codes[i], int(keys[i]), first, samples), 1):
-                        ids = _ids(sampler.lattice, sampler.edges[path])
+                for doc, text, paths in zip(batch["id"].to_pylist(), texts, found):
+                    for n, (path, log_p, score) in enumerate(paths, 1):
+                        ids = _ids(sampler, path)
                         exact = decode(own, ids) == text if n == 1 else exact
                         rows.append((doc, n, ids.astype(np.int32), log_p, score, exact))
                 columns = list(zip(*rows))
