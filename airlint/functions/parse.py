@@ -93,7 +93,8 @@ def parse_decimal(text: Column, precision: int, scale: int) -> Column:
     Values that do not fit ``decimal(precision, scale)`` are null.
     """
     t = F.trim(text)
-    wide = t.try_cast(T.DecimalType(38, 18))
+    # Only the first digit past the scale decides how to round, so later ones are cut, not rounded.
+    wide = F.regexp_replace(t, rf"(\.[0-9]{{{scale + 1}}})[0-9]+$", "$1").try_cast(T.DecimalType(38, 18))
     rounded = F.round(wide, scale).try_cast(T.DecimalType(precision, scale))
     return F.when(t.rlike(_DECIMAL_NUMERAL), rounded).otherwise(
         F.lit(None).cast(T.DecimalType(precision, scale))

@@ -66,7 +66,11 @@ def enforce_primary_key(parsed: DataFrame, key: str, stored: DataFrame) -> Keyed
         F.col("_first.line_no").alias("_wline"),
         F.coalesce("_stored", F.lit(False)).alias("_stored"),
     )
-    classified = parsed.join(info, key, "left")
+    # With a second join column, Spark can't reuse the partitions that the winners were
+    # grouped in. It splits a hot key only in a shuffle made for the join itself.
+    spread = F.xxhash64(key).alias("_spread")
+    classified = parsed.select("*", spread).join(info.select("*", spread), [key, "_spread"], "left").select(
+        *parsed.columns, "_wfile", "_wline", "_stored")
     is_winner = (F.col("file_name") == F.col("_wfile")) & (F.col("line_no") == F.col("_wline"))
     reason = (
         F.when(F.col(key).isNull(), "null_key")

@@ -89,7 +89,7 @@ def rank_by_count(
     ``method="rank"`` gives ties one rank and leaves gaps (6, 4, 4, 2 rank 1, 2, 2, 4);
     ``"dense"`` leaves none (1, 2, 2, 3). The rank is read off a histogram of the
     values: N counted rows have at most sqrt(2N) distinct counts, so the histogram
-    is small enough to order in one partition and broadcast back.
+    is small enough to order in one partition, and for Spark to broadcast back.
     """
     if method not in ("rank", "dense"):
         raise ValueError("method must be 'rank' or 'dense'")
@@ -101,7 +101,7 @@ def rank_by_count(
     else:
         rank = F.row_number().over(order)
     hist = hist.select(value, rank.cast("bigint").alias(rank_name))
-    return counts.join(F.broadcast(hist), value)
+    return counts.join(hist, value)
 
 
 def top_by_count(

@@ -192,12 +192,13 @@ def test_whole_numbers(spark):
 
 
 def test_decimals_round_half_up(spark):
-    df = spark.createDataFrame([("-12.34567891",), ("5.75",), ("-5.75",), ("x",), ("99999",)],
+    df = spark.createDataFrame([("-12.34567891",), ("5.75",), ("-5.75",), ("x",), ("99999",),
+                                ("1.23456749999999999999",)],
                                "t string")
     got = df.select(parse_decimal(F.col("t"), 10, 6).alias("lat"),
                     parse_decimal(F.col("t"), 4, 1).alias("tz")).collect()
-    assert [str(r["lat"]) for r in got] == ["-12.345679", "5.750000", "-5.750000", "None", "None"]
-    assert [str(r["tz"]) for r in got] == ["-12.3", "5.8", "-5.8", "None", "None"]
+    assert [str(r["lat"]) for r in got] == ["-12.345679", "5.750000", "-5.750000", "None", "None", "1.234567"]
+    assert [str(r["tz"]) for r in got] == ["-12.3", "5.8", "-5.8", "None", "None", "1.2"]
 
 
 def test_group_counts_sum_to_rows(spark, data_root_dir):

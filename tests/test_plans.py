@@ -6,7 +6,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from airlint.operators.keys import enforce_primary_key
 from airlint.plans import checks as K
 from airlint.plans import ingest as I
 from airlint.plans import ranking as R
@@ -60,3 +62,28 @@ def test_only_small_sides_go_to_one_partition(spark):
     # final plan groups by (partition, triple) blocks and never gathers a triple.
     plan = plan_of(K.duplicate_route_members(spark, sf_dir("sf0.001")))
     assert "SinglePartition" not in plan
+
+
+def test_hot_keys_are_split_when_keys_are_enforced(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(0, 400_000, 1, 8).select(
+            F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50_000).alias("key"),
+            F.lit("f").alias("file_name"), F.col("id").alias("line_no"))
+        stored = spark.range(1, 6, 2).select(F.col("id").alias("key"))
+        accepted = enforce_primary_key(rows, "key", stored).accepted.agg(F.count(F.lit(1)).alias("n"))
+        # 25,000 odd keys; 1, 3 and 5 are stored.
+        assert accepted.collect()[0]["n"] == 24_997
+        assert "skew=true" in accepted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
