@@ -3,12 +3,14 @@
 The documents of a source, put one after the other, are cut into blocks. Output slots are
 shared out by drawing, shard after shard, how many come from each source. The j-th slot of
 a source takes the block at place j of a pseudorandom order of its blocks, which starts
-anew, in the same order, once every block was used. Both ways of that mapping are plain
+anew, in the same order, once every block was used. The slots that a shard has from all
+sources are put in a pseudorandom order of their own. All of these mappings are plain
 arithmetic, so a document finds the slots of its blocks without a join.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +22,7 @@ from airlint.llm.hashing import mix
 from airlint.llm.text import WORD, word_count
 
 _ROUNDS = 24
-_PIECES = "array<struct<turn: int, shard: int, slot: long, first_word: long, n_words: long>>"
+_PIECES = "array<struct<shard: int, slot: long, offset: long, first_word: long, n_words: long>>"
 
 
 @dataclass
@@ -34,19 +36,21 @@ class Source:
     seed: int
     #: The last slot, exclusive, of each shard.
     shard_ends: np.ndarray
+    #: What to add to a slot's number to get its place among all slots of its shard.
+    shift: np.ndarray
 
 
-def place_of(block: np.ndarray, n: int, seed: int) -> np.ndarray:
+def place_of(block: np.ndarray, n: int | np.ndarray, seed: int | np.ndarray) -> np.ndarray:
     """The place of each of ``n`` blocks in the pseudorandom order named by ``seed``.
 
     Every round pairs the places up at random and swaps half of the pairs, which keeps
-    them distinct for any n.
+    them distinct for any n. Blocks of several orders have an n and a seed each.
     """
-    place = block.astype(np.int64)
+    place, key = block.astype(np.int64), np.atleast_1d(seed).astype(np.uint64) * np.uint64(_ROUNDS)
     for r in range(_ROUNDS):
-        pivot = int(mix(np.array([seed * _ROUNDS + r], np.uint64))[0] % np.uint64(n))
+        pivot = (mix(key + np.uint64(r)) % np.atleast_1d(n).astype(np.uint64)).astype(np.int64)
         partner = (pivot - place) % n
-        coin = mix(np.maximum(place, partner).astype(np.uint64) + mix(np.array([seed * _ROUNDS + r + 2**32], np.uint64)))
+        coin = mix(np.maximum(place, partner).astype(np.uint64) + mix(key + np.uint64(r + 2**32)))
         place = np.where(coin & np.uint64(1), partner, place)
     return place
 
@@ -67,8 +71,11 @@ def targets(sizes: dict[str | None, int], weights: tuple[float, ...], most: floa
 
 
 def plan_mix(sizes: dict[str | None, int], weights: tuple[float, ...], most: float, block: int,
-             shards: int, seed: int) -> dict[str | None, Source]:
-    """Targets, blocks and slots of every source. One row per source passes the driver."""
+             shards: int, seed: int) -> tuple[dict[str | None, Source], np.ndarray]:
+    """Targets, blocks and slots of every source, and the length of each shard in slots.
+
+    One row per source passes the driver.
+    """
     goal = targets(sizes, weights, most)
     blocks = {s: -(-n // block) for s, n in sizes.items()}
     slots = {s: min(round(goal[s] * blocks[s] / n), int(most * blocks[s])) if n else 0 for s, n in sizes.items()}
@@ -83,7 +90,9 @@ def plan_mix(sizes: dict[str | None, int], weights: tuple[float, ...], most: flo
             drawn[shard] = np.minimum(rng.multinomial(n, left / left.sum()), left)
         left = left - drawn[shard]
     ends = np.cumsum(drawn, axis=0)
-    return {s: Source(sizes[s], goal[s], blocks[s], slots[s], seed * 1_000_003 + i, ends[:, i]) for i, s in enumerate(names)}
+    shift = np.cumsum(drawn, axis=1) - ends
+    return {s: Source(sizes[s], goal[s], blocks[s], slots[s], seed * 1_000_003 + i, ends[:, i], shift[:, i])
+            for i, s in enumerate(names)}, drawn.sum(axis=1)
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
@@ -91,8 +100,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 seed: int = 1) -> DataFrame:
     """The documents with size, source_size, target, taken and the ``pieces`` that the mix takes.
 
-    A piece is a run of a document's words in one output slot; ``turn`` counts how often
-    its block was used before. No word is taken over ``most`` times. ``size`` is the number
+    A piece is a run of a document's words in one output slot, ``offset`` words behind the
+    slot's start. Slots are numbered from 0 in each shard. No word is taken over ``most`` times. ``size`` is the number
     of words, 0 for null texts, which have no pieces, as have documents that the mix leaves
     out. Null is a source of its own. Equal input and ``seed`` give equal pieces; rows that
     repeat an id are separate documents. Columns of the input with the names of the new
@@ -100,7 +109,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     sized = docs.withColumn("size", word_count(F.col(text_column)))
     sums = sized.groupBy(F.col(source_column).alias("s")).agg(F.sum("size").alias("n")).collect()
-    plan = plan_mix({r.s: r.n for r in sums}, weights, most, block, shards, seed)
+    plan, lengths = plan_mix({r.s: r.n for r in sums}, weights, most, block, shards, seed)
 
     # Places in a source are summed up over even groups of its documents, then over the groups.
     groups = 1 + sum(r.n for r in sums) // 1_000_000
@@ -132,14 +141,17 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             end = np.minimum((of + 1) * block - start[row], n[row])
             place = place_of(of, s.blocks, s.seed)
             for turn in range(-(-s.slots // s.blocks)):
-                slot = place + turn * s.blocks
-                for i in np.flatnonzero(slot < s.slots):
-                    shard = int(np.searchsorted(s.shard_ends, slot[i], side="right"))
-                    out[rows[row[i]]].append((turn, shard, int(slot[i]), int(begin[i]), int(end[i] - begin[i])))
+                number = place + turn * s.blocks
+                i = np.flatnonzero(number < s.slots)
+                shard = np.searchsorted(s.shard_ends, number[i], side="right")
+                slot = place_of(number[i] + s.shift[shard], lengths[shard], (seed << 32) + shard)
+                offset = start[row[i]] + begin[i] - of[i] * block
+                for to, *piece in zip(*(a.tolist() for a in (rows[row[i]], shard, slot, offset, begin[i], end[i] - begin[i]))):
+                    out[to].append(tuple(piece))
         return pd.Series(out)
 
     known = F.create_map(*[x for s, p in plan.items() if s is not None for x in (F.lit(s), F.struct(F.lit(p.size).cast("long"), F.lit(p.target)))]) if any(s is not None for s in plan) else None
-    of_null = plan.get(None, Source(0, 0.0, 0, 0, 0, np.zeros(0)))
+    of_null = plan.get(None, Source(0, 0.0, 0, 0, 0, np.zeros(0), np.zeros(0)))
     null = F.struct(F.lit(of_null.size).cast("long"), F.lit(float(of_null.target)))
     mine = F.coalesce(known[F.col(source_column)], null) if known is not None else null
     return placed.withColumn("pieces", pieces(source_column, F.col("_at") + F.col("_before"), "size")).withColumns({
@@ -148,17 +160,33 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     }).drop("_group", "_of", "_source", "_before", "_at", "_tie")
 
 
-def mixed_texts(mixed: DataFrame, text_column: str = "text") -> DataFrame:
-    """The rows of ``mix_sources`` once per turn that takes words of them, with the text cut to those words.
+def mixed_texts(mixed: DataFrame, text_column: str = "text", shards: int = 64) -> DataFrame:
+    """The output shards: one row per piece of ``mix_sources``, with the text cut to its words.
 
-    White space before a word goes with it; a text taken whole stays as it is.
+    ``shard``, ``slot`` and ``offset`` take the place of ``pieces``. With as many ``shards``
+    as in the mix, each is one partition, in order of slots. A text is one unbroken run of a
+    document's words: what is left out between two runs never brings them together, and
+    documents that share a slot stay apart. White space before a word goes with it, and what
+    follows the last word stays there.
     """
-    turns = mixed.withColumn("_turn", F.explode(F.array_distinct(F.transform("pieces", lambda p: p["turn"]))))
-    turns = turns.withColumn("_own", F.array_sort(F.transform(
-        F.filter("pieces", lambda p: p["turn"] == F.col("_turn")),
-        lambda p: F.struct(p["first_word"].cast("int").alias("at"), p["n_words"].cast("int").alias("n")))))
-    words = F.regexp_extract_all(text_column, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("_own", lambda p: F.slice(F.col("_words"), p["at"] + 1, p["n"]))), "")
-    whole = F.aggregate("_own", F.lit(0), lambda n, p: n + p["n"]) == F.col("size")
-    return turns.withColumn("_words", F.when(~whole, words)).withColumn(
-        text_column, F.when(whole, F.col(text_column)).otherwise(cut)).drop("_turn", "_own", "_words")
+    word = re.compile(WORD)
+
+    @F.pandas_udf("array<string>")
+    def cut(texts: pd.Series, first: pd.Series, many: pd.Series) -> pd.Series:
+        out = []
+        for text, begins, lengths in zip(texts, first, many):
+            if len(begins):
+                ends = [0, *(w.end() for w in word.finditer(text))]
+                ends[-1] = len(text)
+                out.append([text[ends[b] : ends[b + n]] for b, n in zip(begins, lengths)])
+            else:
+                out.append([])
+        return pd.Series(out, dtype=object)
+
+    place = ("shard", "slot", "offset")
+    others = [c for c in mixed.columns if c not in ("pieces", text_column, *place)]
+    texts = cut(text_column, F.col("pieces.first_word"), F.col("pieces.n_words"))
+    pieces = mixed.select(*others, "pieces", texts.alias("_texts")).select(
+        *others, F.explode(F.arrays_zip(F.col("pieces").alias("at"), F.col("_texts").alias("text"))).alias("_piece"))
+    return pieces.select(*others, F.col("_piece.text").alias(text_column), *[F.col("_piece.at")[c].alias(c) for c in place]).repartitionById(
+        shards, "shard").sortWithinPartitions(*place)

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from airlint.llm.exact_dedup import exact_duplicates
 from airlint.llm.mixing import mix_sources, mixed_texts, place_of, targets
@@ -142,6 +143,28 @@ def test_mix_meets_its_targets_and_repeats_itself(docs, rows):
     assert texts == {i: r.taken for i, r in got.items() if r.taken}
 
 
+def test_mixed_texts_are_unbroken_runs_in_shards(spark):
+    # Made-up documents whose words tell where they stood.
+    texts = {i: f" {i}.0" + "".join(f"  {i}.{w}" for w in range(1, 50 + 37 * i)) + "\n" for i in range(40)}
+    docs = spark.createDataFrame([(i, t, "abc"[i % 3]) for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed = mix_sources(docs, block=16, shards=5)
+    rows = mixed_texts(mixed, shards=5).withColumn("partition", spark_partition_id()).collect()
+    assert any(0 < r.taken < r["size"] for r in rows)
+    assert all(r.text in texts[r.doc_id] and r.partition == r.shard for r in rows)
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r.shard, r.slot].append(r)
+    for shard in range(5):
+        own = [r.slot for r in rows if r.shard == shard]
+        assert own == sorted(own) and set(own) == set(range(max(own) + 1))
+    for parts in slots.values():
+        ends = [0]
+        for r in parts:
+            assert r.offset == ends[-1]
+            ends.append(r.offset + len(WORD.findall(r.text)))
+        assert ends[-1] <= 16 and len({r.source for r in parts}) == 1
+
+
 def test_targets_share_out_what_capped_sources_leave():
     assert targets({"a": 10, "b": 100, None: 100}, (5, 2, 1), 3) == pytest.approx({"a": 30, "b": 120, None: 60})
     assert targets({"a": 0}, (5,), 3) == {"a": 0}
