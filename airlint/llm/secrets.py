@@ -24,7 +24,7 @@ NAMED = (
     Pattern("access", r"AKIA[A-Z0-9]+", 0, 18),
     Pattern("hex", r"[0-9a-f]+", 0, 16),
 )
-#: Long strings with digits and capitals, which are credentials only if few own them.
+#: Long strings with digits and capitals, whose owners tell credentials from published strings.
 OPAQUE = Pattern("owned", r"(?<![A-Za-z0-9+/_=-])(?=[a-z+/_=-]*[A-Z0-9])[A-Za-z0-9+/_=-]{20,}", 0, 20)
 _MIXED = r"(?s)^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"
 
@@ -53,12 +53,11 @@ def matches(text: Column, pattern: Pattern) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source",
-                 most_owners: int = 1, least_copied: int = 3) -> DataFrame:
-    """One row per document: doc_id and ``spans``, an array of kind, start, end and use.
+                 least_copied: int = 3) -> DataFrame:
+    """One row per document: doc_id and ``spans``, an array of structs with kind, start, end and use.
 
-    Spans are sorted by start, then kind. The kinds of ``NAMED`` are always listed. An
-    "owned" span is a long opaque string that no named span touches, held by at most
-    ``most_owners`` owners. ``use`` tells what the whole corpus says of a value: "copied" if
+    Spans are sorted by start, then kind. An "owned" span is a long opaque string that no
+    named span touches. ``use`` tells what the whole corpus says of a value: "copied" if
     at least ``least_copied`` owners hold it, which marks published examples, or else
     "live". Each document counts as one repository of its owner; a null owner counts as one
     more owner. Null and empty texts have no spans, and rows that repeat an id each get the
@@ -80,8 +79,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     held = rows.select("doc_id", "owner", F.explode("spans").alias("span"))
     owners = held.groupBy(F.col("span.value").alias("value"), "owner").agg(F.count(F.lit(1)).alias("n")).groupBy("value").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("n").alias("places"))
-    judged = held.join(owners, F.col("span.value") == F.col("value")).where(
-        (F.col("span.kind") != OPAQUE.kind) | (F.col("owners") <= most_owners))
+    judged = held.join(owners, F.col("span.value") == F.col("value"))
     use = F.when(F.col("owners") >= least_copied, "copied").otherwise("live")
     by_doc = judged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("span.start").alias("start"), F.col("span.rank").alias("rank"), F.col("span.end").alias("end"),

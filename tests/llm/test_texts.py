@@ -186,13 +186,20 @@ def test_secrets_of_every_kind(spark):
     ]
     docs = spark.createDataFrame([(i, t, "o" if i == 7 else f"o{i}", 1) for i, t in enumerate(texts)], "doc_id long, text string, source string, spans int")
     got = {
-        r.doc_id: r.s for r in find_secrets(docs, most_owners=2).selectExpr("doc_id", "transform(spans, s -> concat_ws(':', s.kind, s.start, s.end)) s").collect()}
+        r.doc_id: r.s for r in find_secrets(docs).selectExpr("doc_id", "transform(spans, s -> concat_ws(':', s.kind, s.start, s.end)) s").collect()}
     assert got == {
         0: [], 1: [], 2: ["assign:2:26"], 3: ["assign:15:37"], 4: ["access:1:21"], 5: ["hex:0:17"],
         6: ["assign:0:31", "hex:7:31"], 7: [f"owned:4:{4 + len(opaque)}"], 8: [f"owned:0:{len(opaque)}"], 9: ["assign:0:30"],
     }
-    alone = {r.doc_id: r.n for r in find_secrets(docs, most_owners=1).selectExpr("doc_id", "size(spans) n").collect()}
-    assert alone[7] == alone[8] == 0 and alone[6] == 2
+
+
+def test_opaque_secrets_stay_whoever_holds_them(spark):
+    # Credentials made up for this test.
+    one, two, three = ("Zk9" + c + "aB3dE5fG7h" * 3 for c in "xyz")
+    held = [(one, "a"), (two, "a"), (two, "b"), (three, "a"), (three, "b"), (three, None)]
+    docs = spark.createDataFrame([(i, f"see {t}", o) for i, (t, o) in enumerate(held)], "doc_id long, text string, source string")
+    got = {r.doc_id: [(s.kind, s.use) for s in r.spans] for r in find_secrets(docs).collect()}
+    assert got == {i: [("owned", "copied" if t == three else "live")] for i, (t, _) in enumerate(held)}
 
 
 def test_quality_is_learned_from_pairs(spark):
