@@ -54,17 +54,19 @@ def matches(text: Column, pattern: Pattern) -> Column:
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source",
                  least_copied: int = 3) -> DataFrame:
-    """One row per document: doc_id and ``spans``, an array of structs with kind, start, end and use.
+    """One row per document: doc_id and ``spans``, an array of structs with kind, start, end, use,
+    reused, owners and repositories.
 
     Spans are sorted by start, then kind. An "owned" span is a long opaque string that no
     named span touches. ``use`` tells what the whole corpus says of a value: "copied" if
     at least ``least_copied`` owners hold it, which marks published examples, or else
-    "live". Each document counts as one repository of its owner; a null owner counts as one
-    more owner. Null and empty texts have no spans, and rows that repeat an id each get the
+    "live". Each document counts as one repository of its owner, however often it repeats a
+    value; a null owner counts as one more owner. ``reused`` tells that an owner holds the
+    value in several repositories, all of which a new credential has to reach. Null and empty texts have no spans, and rows that repeat an id each get the
     spans of all of them. Other columns are ignored.
 
-    Values are hashed before they leave their row. Owners are counted after a first
-    aggregate by value and owner, so a value in every document weighs one row per owner.
+    Values are hashed before they leave their row. Owners are counted after aggregates by
+    value, owner and document, so a value in every document weighs one row per owner.
     """
     text = F.coalesce(text_column, F.lit(""))
     named = [_spans(matches(text, p), i, p.kind) for i, p in enumerate(NAMED)]
@@ -77,13 +79,15 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = rows.select("doc_id", "owner", F.concat("named", "opaque").alias("spans"))
 
     held = rows.select("doc_id", "owner", F.explode("spans").alias("span"))
-    owners = held.groupBy(F.col("span.value").alias("value"), "owner").agg(F.count(F.lit(1)).alias("n")).groupBy("value").agg(
-        F.count(F.lit(1)).alias("owners"), F.sum("n").alias("places"))
+    places = held.select(F.col("span.value").alias("value"), "owner", "doc_id").distinct()
+    owners = places.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n")).groupBy("value").agg(
+        F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
     judged = held.join(owners, F.col("span.value") == F.col("value"))
     use = F.when(F.col("owners") >= least_copied, "copied").otherwise("live")
     by_doc = judged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("span.start").alias("start"), F.col("span.rank").alias("rank"), F.col("span.end").alias("end"),
-        F.col("span.kind").alias("kind"), use.alias("use"), "owners", "places"))).alias("spans"))
+        F.col("span.kind").alias("kind"), use.alias("use"),
+        (F.col("repositories") > F.col("owners")).alias("reused"), "owners", "repositories"))).alias("spans"))
     by_doc = by_doc.withColumnRenamed("doc_id", "_of")
     return docs.select(F.col(id_column).alias("doc_id")).join(
         by_doc, F.col("doc_id").eqNullSafe(F.col("_of")), "left"

@@ -202,6 +202,15 @@ def test_opaque_secrets_stay_whoever_holds_them(spark):
     assert got == {i: [("owned", "copied" if t == three else "live")] for i, (t, _) in enumerate(held)}
 
 
+def test_secrets_count_documents_once(spark):
+    # Credentials made up for this test.
+    one, two = "token=abcdefghijklm", "token=nopqrstuvwxyz"
+    texts = [(0, f"{one} {one} {one}", "a"), (1, one, "b"), (2, f"{two} {two}", "a"), (3, two, "a")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    got = {r.doc_id: {(s.owners, s.repositories, s.reused) for s in r.spans} for r in find_secrets(docs).collect()}
+    assert got == {0: {(2, 2, False)}, 1: {(2, 2, False)}, 2: {(1, 2, True)}, 3: {(1, 2, True)}}
+
+
 def test_quality_is_learned_from_pairs(spark):
     rng = random.Random(1)
     plain = lambda: " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 8))) for _ in range(rng.randint(20, 90))) + "."
