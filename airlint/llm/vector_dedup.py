@@ -2,7 +2,7 @@
 
 Directions are grouped into inverted lists around coarse centroids. What a centroid leaves of
 a vector is cut into subspaces, each stored as the code of its nearest codeword. A query
-visits the lists that a linked vector can be expected in, looks its distances to all codes
+visits every list that a linked vector can be in without looking back, looks its distances to all codes
 up in tables, and only vectors whose coded distance allows a link are compared exactly.
 """
 
@@ -63,8 +63,7 @@ class Quantizer:
         far = ((x[:, None, :] - self.coarse[None]) ** 2).sum(axis=2) if len(x) * self.coarse.size < 2**24 else (
             (x**2).sum(axis=1)[:, None] + (self.coarse**2).sum(axis=1) - 2 * x @ self.coarse.T)
         between = np.sqrt(((self.coarse[home][:, None, :] - self.coarse[None]) ** 2).sum(axis=2))
-        edge = (far - far[np.arange(len(x)), home][:, None]) / np.maximum(2 * between, 1e-12)
-        out = edge <= reach
+        out = far - far[np.arange(len(x)), home][:, None] <= 2 * between * reach + 1e-12
         out[np.arange(len(x)), home] = True
         return out
 
@@ -113,8 +112,8 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
         x = np.stack(some)
         models[size] = Quantizer.fit(x / np.linalg.norm(x, axis=1)[:, None], min(lists, 1 + len(x) // 64), min(subspaces, size))
     model = spark.sparkContext.broadcast(models)
-    # A linked vector lies up to this far off; across one border, a random direction takes
-    # it only a part of the way, of which three deviations are visited.
+    # A linked vector lies up to this far off. If a border is between the two, one of them is
+    # within half of that from it, and visits the other's list.
     radius = float(np.sqrt(2 - 2 * least))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +126,7 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
                     x = x / np.linalg.norm(x, axis=1)[:, None]
                     own = model.value[size]
                     home, codes, error = own.encode(x)
-                    visits = own.visits(x, home, 3 * radius / np.sqrt(size))
+                    visits = own.visits(x, home, radius / 2 + 1e-6)
                     binary = lambda a: pa.array([r.tobytes() for r in a], pa.binary())
                     yield pa.RecordBatch.from_arrays([
                         part["id"], part["label"].cast(pa.string()), pa.array(sizes[sizes == size]).cast(pa.int32()), part["copies"], binary(x), pa.array(home.astype(np.int32)),

@@ -89,3 +89,11 @@ def test_vectors_link_as_in_a_full_comparison(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_vectors(table, block=64).collect()}
     assert got == {i: (n[i], top(i), top(i) == i) for i in root}
     assert similar_vectors(table.limit(0)).count() == 0
+
+
+def test_links_along_the_line_between_centroids_are_found(spark):
+    angles = np.linspace(0, math.pi / 2, 300)
+    rows = [(i, [math.cos(a), math.sin(a)] + [0.0] * 254, 1) for i, a in enumerate(angles)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    near = np.cos(angles[:, None] - angles) >= 0.98
+    assert {r.vec_id: r.n_links for r in similar_vectors(table).collect()} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
