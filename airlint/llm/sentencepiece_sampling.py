@@ -217,8 +217,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
     The ``samples`` segmentations of a text differ from each other and are drawn without
     replacement by their probability to the power of ``sharpness``, in order from 1 up. A
     text that has fewer gives fewer rows. ``log_inclusion`` is the log of the chance to be
-    among them, given the rest. ``exact`` tells that the ids of the first sample
-    decode to the text again, which fails where it holds U+2581 itself, or unknown characters without byte pieces.
+    among them, given the rest. ``exact`` tells that the ids decode to the
+    text again, which fails where it holds U+2581 itself, or unknown characters without byte pieces.
     Draws depend on ``seed`` and the id, so rows that repeat an id and text agree. Null and
     empty texts have one segmentation without ids. A null id counts as 0 for the draws.
     Other columns are ignored. The model file is read by the driver alone.
@@ -237,8 +237,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
                 for doc, text, paths in zip(batch["id"].to_pylist(), texts, found):
                     for n, (path, log_p, score) in enumerate(paths, 1):
                         ids = _ids(sampler, path)
-                        exact = decode(own, ids) == text if n == 1 else exact
-                        rows.append((doc, n, ids.astype(np.int32), log_p, score, exact))
+                        rows.append((doc, n, ids.astype(np.int32), log_p, score, decode(own, ids) == text))
                 columns = list(zip(*rows))
                 kinds = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.bool_())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "sample", "ids", "log_probability", "log_inclusion", "exact"])

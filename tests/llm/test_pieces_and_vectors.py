@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
+from sentencepiece import sentencepiece_model_pb2
+
 from airlint.llm.sentencepiece_sampling import decode, sample_segmentations
 from airlint.llm.token_counts import count_tokens
 from airlint.llm.unigram import Lattice, Vocabulary, default_model
@@ -46,6 +48,19 @@ def test_segmentations_are_distinct_and_decode_to_the_text(docs, vocabulary):
     assert sorted(again, key=key) == sorted(rows, key=key)
 
 
+def test_each_sample_tells_if_it_decodes_to_the_text(spark, tmp_path):
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for piece, kind in (("<unk>", "UNKNOWN"), ("<s>", "CONTROL"), ("</s>", "CONTROL"), ("▁", "NORMAL"), ("a", "NORMAL"), ("ab", "NORMAL")):
+        model.pieces.add(piece=piece, score=-1.0, type=model.SentencePiece.Type.Value(kind))
+    (tmp_path / "small.model").write_bytes(model.SerializeToString())
+    docs = spark.range(20).selectExpr("id as doc_id", "'abab' as text")
+    rows = sample_segmentations(docs, str(tmp_path / "small.model"), samples=4).collect()
+    assert len(rows) == 80
+    assert all(r.exact == (0 not in r.ids) for r in rows)
+    assert {r.exact for r in rows} == {True, False}
+
+
 def test_samples_follow_the_probabilities_without_replacement(spark, vocabulary):
     n = 8000
     docs = spark.range(n).selectExpr("id as doc_id", "'to the' as text")
