@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlint.llm.exact_dedup import exact_duplicates
+from airlint.llm.language_id import identify_languages, learn_languages
 from airlint.llm.mixing import mix_sources
 from airlint.llm.near_dedup import near_duplicates
 from airlint.llm.quality import ACCEPTED, Strength, learn_quality, score_quality
@@ -93,3 +94,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, quality_model(spark, docs, data_dir)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         F.when(F.col("score") >= ACCEPTED, 1).otherwise(0).alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document's text. A fifth of the documents, by a hash of the id, is held out from learning."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
+    found = identify_languages(docs, learn_languages(docs.where("not held_out")))
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), "score")
