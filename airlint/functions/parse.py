@@ -25,10 +25,10 @@ NULL_TOKENS = ("\\N", "", '""')
 
 
 def _field_pattern(quoted: str) -> str:
-    # A field starts at the beginning of the line or right after a comma. It is a
-    # quoted field that ends at a comma or the end of the line, else a run of
-    # non-commas. The lookbehind keeps empty fields apart.
-    return rf"(?:^|(?<=,))({quoted}(?=,|\z)|[^,]*)"
+    # A field starts at the beginning of the line or right after a comma. It runs to the
+    # next comma, or if it opens with a quoted part, to the next comma after that.
+    # The lookbehind keeps empty fields apart.
+    return rf"(?:^|(?<=,))({quoted}[^,]*|[^,]*)"
 
 
 def strip_trailing_cr(line: Column) -> Column:

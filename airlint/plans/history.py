@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlint.operators import history as H
 from airlint.plans.summary import RUN_INSTANT, STAMP_RUN_SQL, stamp_run
-from airlint.session import new_run_dir
+from airlint.session import lasting_dir
 from airlint.sources.tables import TableSet, read_table
 
 HISTORY = "validation_history"
@@ -24,8 +24,9 @@ def append_run(tables: TableSet, stamped: DataFrame, run_id: str) -> DataFrame:
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stamped current summary to the history and return the whole new
-    history: every old row unchanged plus six. Old files are not rewritten."""
-    tables = TableSet.from_snapshot(spark, data_dir, new_run_dir(spark, "append_history"), [HISTORY])
+    history: every old row unchanged plus six. Old files are not rewritten. Later runs find
+    the appended rows; a run that is repeated counts once."""
+    tables = TableSet.open(spark, lasting_dir(spark, "append_history", data_dir), [HISTORY], data_dir)
     return append_run(tables, stamp_run(spark, data_dir), H.run_stamp(RUN_INSTANT)[1])
 
 

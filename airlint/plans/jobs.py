@@ -24,9 +24,9 @@ from airlint.plans.loading import STEPS, _feeds, load_feeds
 from airlint.plans.ranking import chart_series, top_airlines_of
 from airlint.plans.summary import RUN_INSTANT
 from airlint.schemas import ANOMALY_TYPES, create_tables
-from airlint.session import new_run_dir, path_exists
+from airlint.session import lasting_dir, new_run_dir, path_exists
 from airlint.sources.feeds import scan_typed
-from airlint.sources.results import read_result, write_result
+from airlint.sources.results import read_result, write_named, write_result
 from airlint.sources.tables import TableSet, read_catalog_table, read_table, table_path
 
 STATUS_SCHEMA = T.StructType(
@@ -52,17 +52,18 @@ def run_checks(
     """Build, write and count each check in turn; a failure is recorded and the rest run.
 
     A check fails at plan time (for example a missing column) or while its rows are
-    written, and both are caught. A failed check gets a ``<check>_error`` output.
+    written, and both are caught. A failed check gets a ``<check>_error`` output. Results are
+    found by the check's name, the newest complete one at a time (``read_named``).
     """
     outcomes = []
     for name, build in checks.items():
         try:
-            rows = write_result(build(), f"{out_dir}/{name}", fmt)
+            rows, _ = write_named(build(), out_dir, name, fmt)
             outcomes.append((name, "ok", rows, None))
         except Exception as exc:
             msg = _message(exc)
             error = spark.createDataFrame([(msg,)], "error string")
-            write_result(error, f"{out_dir}/{name}_error", fmt)
+            write_named(error, out_dir, f"{name}_error", fmt)
             outcomes.append((name, "failed", None, msg))
     return spark.createDataFrame(outcomes, STATUS_SCHEMA)
 
@@ -96,16 +97,19 @@ def _stored(spark: SparkSession, data_dir: str) -> Network:
     return Network(*(read_table(spark, data_dir, t) for t in ("routes", "airports", "airlines")))
 
 
+def results_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the jobs on a data folder leave their results, by name."""
+    return lasting_dir(spark, "results", data_dir)
+
+
 def basic_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run, write and count the five basic checks over the stored tables."""
-    out = new_run_dir(spark, "basic_checks")
-    return run_checks(spark, basic_check_builders(_stored(spark, data_dir)), out)
+    return run_checks(spark, basic_check_builders(_stored(spark, data_dir)), results_dir(spark, data_dir))
 
 
 def window_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run, write and count the outlier-airport and airline-ranking analyses."""
-    out = new_run_dir(spark, "window_checks")
-    return run_checks(spark, window_check_builders(_stored(spark, data_dir)), out)
+    return run_checks(spark, window_check_builders(_stored(spark, data_dir)), results_dir(spark, data_dir))
 
 
 def _summary_by_parts(n: Network, file_rules: bool) -> DataFrame:
@@ -139,17 +143,15 @@ def write_report(n: Network, out_dir: str, file_rules: bool = False) -> DataFram
     """Write the summary, the top-ten airlines and both chart series; return the summary
     as written. The summary is computed once and read back from its output."""
     spark = n.routes.sparkSession
-    summary_path = f"{out_dir}/anomaly_summary"
     try:
-        write_result(S.anomaly_summary(n.routes, n.airports, n.airlines, file_rules), summary_path)
+        _, path = write_named(S.anomaly_summary(n.routes, n.airports, n.airlines, file_rules), out_dir, "anomaly_summary")
     except Exception:
-        summary_path = f"{out_dir}/anomaly_summary_by_parts"
-        write_result(_summary_by_parts(n, file_rules), summary_path)
-    summary = read_result(spark, summary_path, SUMMARY_SCHEMA)
+        _, path = write_named(_summary_by_parts(n, file_rules), out_dir, "anomaly_summary")
+    summary = read_result(spark, path, SUMMARY_SCHEMA)
     top = top_airlines_of(n.routes, "dense" if file_rules else "rank")
-    write_result(top, f"{out_dir}/top_10_airlines")
-    write_result(S.summary_series(summary), f"{out_dir}/summary_series")
-    write_result(chart_series(top), f"{out_dir}/top_airlines_series")
+    write_named(top, out_dir, "top_airlines")
+    write_named(S.summary_series(summary), out_dir, "summary_series")
+    write_named(chart_series(top), out_dir, "top_airlines_series")
     return summary
 
 
@@ -183,14 +185,14 @@ def choose_source(
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run report from one chosen source; returns the six-row summary."""
     source, n = choose_source(spark, data_dir)
-    return write_report(n, new_run_dir(spark, "anomaly_report"), file_rules=source == "files")
+    return write_report(n, results_dir(spark, data_dir), file_rules=source == "files")
 
 
 def anomaly_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary straight from the delivered files, with the file path's rules:
     duplicates and outliers without null keys, dense top ten."""
     n = _parsed_network(spark, data_dir)
-    return write_report(n, new_run_dir(spark, "anomaly_report_from_files"), file_rules=True)
+    return write_report(n, lasting_dir(spark, "results_from_files", data_dir), file_rules=True)
 
 
 def validation_cycle_on(
@@ -209,10 +211,10 @@ def validation_cycle_on(
 
 
 def validation_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, stamp with one run instant, append to the history, return the stamped rows."""
-    root = new_run_dir(spark, "validation_cycle")
-    tables = TableSet.from_snapshot(spark, data_dir, root, [*STEPS, HISTORY])
-    return validation_cycle_on(tables, f"{root}/outputs", RUN_INSTANT)
+    """Report, stamp with one run instant, append to the lasting history, return the stamped rows."""
+    root = lasting_dir(spark, "validation_cycle", data_dir)
+    tables = TableSet.open(spark, root, [*STEPS, HISTORY], data_dir)
+    return validation_cycle_on(tables, results_dir(spark, data_dir), RUN_INSTANT)
 
 
 def full_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:

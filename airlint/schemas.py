@@ -162,7 +162,8 @@ BASIC_CHECKS = ANOMALY_TYPES[:5]
 def create_tables(spark: SparkSession, namespace: str, location: str) -> list[str]:
     """Create the namespace and the three stored tables as Parquet tables; safe to repeat.
 
-    Existing tables are left as they are. Returns the qualified table names.
+    Existing tables are left as they are. A table's rows lie in folders below its own, one for
+    each load. Returns the qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     created = []
@@ -170,7 +171,7 @@ def create_tables(spark: SparkSession, namespace: str, location: str) -> list[st
         path = f"{location.rstrip('/')}/{spec.name}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{spec.name}` ({spec.ddl()}) "
-            f"USING parquet LOCATION '{path}'"
+            f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
         )
         created.append(f"{namespace}.{spec.name}")
     return created

@@ -7,6 +7,7 @@ every executor, so nothing here depends on a machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/airlint/{label}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, label: str, source: str) -> str:
+    """The folder in which a job keeps what later sessions build on, one for each data folder.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names. Without that setting it lasts as long as the session's own.
+    """
+    base = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/airlint/{label}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm

@@ -43,6 +43,48 @@ def committed_attempt(spark: SparkSession, base: str) -> str | None:
     return done[-1] if done else None
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Make a complete attempt the one that ``marked`` finds, until another is marked."""
+    base, name = path.rsplit("/", 1)
+    fs, folder = _fs(spark, f"{base}/_newest")
+    fs.mkdirs(folder)
+    last = max((s.getPath().getName() for s in fs.listStatus(folder)), default="0")
+    turn = int(last.split("-")[0]) + 1
+    fs.createNewFile(_fs(spark, f"{base}/_newest/{turn:012d}-{name}")[1])
+
+
+def marked(spark: SparkSession, base: str) -> str | None:
+    """The attempt under ``base`` that was marked last, or None."""
+    fs, folder = _fs(spark, f"{base}/_newest")
+    if not fs.exists(folder):
+        return None
+    last = max((s.getPath().getName() for s in fs.listStatus(folder)), default=None)
+    return last and f"{base}/{last.split('-', 1)[1]}"
+
+
+def publish(spark: SparkSession, rows: DataFrame, table: str, part: str) -> None:
+    """Add ``rows`` to a table's folder as one part, unless it has that part already.
+
+    They are written under a name that readers skip, and show all at once when it is changed.
+    """
+    fs, done = _fs(spark, f"{table}/{part}")
+    if not fs.exists(done):
+        hidden = f"{table}/_{part}-{uuid.uuid4().hex}"
+        rows.write.parquet(hidden)
+        if not fs.rename(_fs(spark, hidden)[1], done):
+            raise OSError(f"could not publish {table}/{part}")
+
+
+def finished_steps(spark: SparkSession, ledger: str, staging: str, step: str) -> dict[str, str]:
+    """What each run that finished ``step`` staged for it, by the run's name."""
+    out = {}
+    for run in _children(spark, ledger):
+        name = run.rsplit("/", 1)[-1]
+        if committed_attempt(spark, f"{run}/{step}"):
+            out[name] = committed_attempt(spark, f"{staging}/{name}/{step}")
+    return out
+
+
 def attempts_by_age(spark: SparkSession, base: str) -> list[tuple[int, str]]:
     """The complete attempts under ``base`` with the time each was finished, oldest first."""
     done = []

@@ -4,6 +4,9 @@ Results are written as folders of part files, never collected to the driver.
 Comma-separated output quotes with ``"`` and doubles inner quotes, keeps blanks,
 writes null as ``\\N`` (the null token of the delivered files) and empty text as
 ``""``, so a read with the same declared schema gives back the same rows.
+
+A named result is written to a new folder each time. Once that is complete, an empty marker
+file beside it, whose name ends with the folder's, makes it the newest one in a single step.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airlint.sources.attempts import mark, marked, new_attempt
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -58,6 +63,22 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     ])
 
 
+def write_named(df: DataFrame, root: str, name: str, fmt: str = "csv") -> tuple[int, str]:
+    """Write ``df`` and make it the newest result of that name; return its rows and its folder."""
+    path = new_attempt(f"{root}/{name}")
+    rows = write_result(df, path, fmt)
+    mark(df.sparkSession, path)
+    return rows, path
+
+
+def read_named(spark: SparkSession, root: str, name: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
+    """The newest complete result of that name."""
+    path = marked(spark, f"{root}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"no result named {name} in {root}")
+    return read_result(spark, path, schema, fmt)
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: rows of each side and whether they are equal as multisets."""
     extra = a.exceptAll(b).agg(F.count(F.lit(1)).alias("n")).scalar()

@@ -134,8 +134,11 @@ def plain_split(line: str, backslash: bool = True) -> list:
                 else:
                     text.append(c)
                     j += 1
-            if closed and (j == n or line[j] == ","):
-                token, value, i = line[i:j], "".join(text), j
+            if closed:
+                end = line.find(",", j)
+                end = n if end < 0 else end
+                token = line[i:end]
+                value, i = "".join(text) if end == j else token, end
         if token is None:
             j = line.find(",", i)
             j = n if j < 0 else j

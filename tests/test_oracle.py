@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airlint.plans import checks as K
+from airlint.plans import curation as C
 from airlint.plans import history as H
 from airlint.plans import ingest as I
 from airlint.plans import jobs as J
@@ -14,6 +15,11 @@ from airlint.plans import summary as S
 from conftest import assert_same, duck, sf_dir
 
 CASES = [
+    (C.repair_route_references, C.REPAIR_ROUTE_REFERENCES_SQL),
+    (C.route_stats_by_airline, C.ROUTE_STATS_BY_AIRLINE_SQL),
+    (C.equipment_type_counts, C.EQUIPMENT_TYPE_COUNTS_SQL),
+    (C.merge_duplicate_routes, C.MERGE_DUPLICATE_ROUTES_SQL),
+    (C.gate_validation_run, C.GATE_VALIDATION_RUN_SQL),
     (K.missing_source_airports, K.MISSING_SOURCE_AIRPORTS_SQL),
     (K.missing_destination_airports, K.MISSING_DESTINATION_AIRPORTS_SQL),
     (K.missing_airlines, K.MISSING_AIRLINES_SQL),
