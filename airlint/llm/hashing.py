@@ -14,7 +14,6 @@ SEPARATOR = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,17 +54,6 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[at[0] : at[-1]], at - at[0]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(n, 1 << 16).bit_length()
-    if size not in _powers:
-        _powers.clear()
-        up = np.full(size, _BASE, np.uint64)
-        down = np.full(size, pow(_BASE, -1, 2**64), np.uint64)
-        up[0] = down[0] = 1
-        _powers[size] = np.cumprod(up), np.cumprod(down)
-    return _powers[size]
-
-
 @dataclass
 class Words:
     """The words of a batch of texts; those of text i are ``first[i]:first[i + 1]``."""
@@ -95,14 +83,19 @@ def words(data: np.ndarray, at: np.ndarray, lower: bool = False) -> Words:
     closes[:-1] &= ~inside[1:]
     closes[cut - 1] = inside[cut - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _power_tables(len(data))
+    size = end - start
+    powers = np.full(size.max(initial=1), _BASE, np.uint64)
+    powers[0] = 1
+    powers = np.cumprod(powers)
     values = _BYTE_VALUES
     if lower:
         values = values.copy()
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[: len(data)], out=total[1:])
-    ids = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    # The bytes of all words end to end, each with the power of its place in its word.
+    first = np.cumsum(size) - size
+    value = values[data[inside]] * powers[np.arange(size.sum()) - np.repeat(first, size)]
+    total = np.append(np.uint64(0), np.cumsum(value))
+    ids = mix(total[first + size] - total[first] + size.astype(np.uint64))
     return Words(ids, start, end, np.searchsorted(start, at))
 
 

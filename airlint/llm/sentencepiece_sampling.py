@@ -12,10 +12,11 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Generator, Iterator
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from airlint.llm.unigram import BLANK, Lattice, Vocabulary
 #: Log of a share that is nothing beside 1.
 _NEGLIGIBLE = 60.0
 #: Characters of different units above which a task forgets their lattices.
-_KEPT = 3_000_000
+_KEPT = 1_000_000
 #: Walks to take: the nodes that they start at, and their seeds.
 _Walks = tuple[np.ndarray, np.ndarray]
 #: A path with its log probability and log inclusion score.
@@ -51,11 +52,21 @@ class _Sampler:
 
     def _forget(self) -> None:
         self.number: dict[str, int] = defaultdict(count().__next__)
-        self.text = ""
+        self.text, self.edges = "", 0
         self.first, self.begin, self.stop = np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, bool)
         self.start, self.to, self.piece = (np.zeros(0, np.int32) for _ in range(3))
         self.log_p, self.upto = np.zeros(0), np.zeros(0)
 
+    def _put(self, name: str, at: int, values: np.ndarray) -> None:
+        """Write values behind those there are. Room is made for more than them, so most calls copy nothing else."""
+        held, end = getattr(self, name), at + len(values)
+        if end > len(held):
+            room = np.empty(2 * end, held.dtype)
+            room[:at] = held[:at]
+            setattr(self, name, room)
+            held = room
+        held[at:end] = values
+
     def codes(self, texts: list[str]) -> list[np.ndarray]:
         """The numbers of each text's units, valid until the next call."""
         if len(self.text) > _KEPT:
@@ -63,21 +74,23 @@ class _Sampler:
         known = len(self.number)
         codes = [np.fromiter(map(self.number.__getitem__, self.vocabulary.units(t)), np.int64) for t in texts]
         if len(self.number) > known:
-            self._add(Lattice(self.vocabulary, list(islice(self.number, known, None))))
+            self._add(known, Lattice(self.vocabulary, list(islice(self.number, known, None))))
         return codes
 
-    def _add(self, lattice: Lattice) -> None:
-        nodes, edges = len(self.text), len(self.piece)
+    def _add(self, units: int, lattice: Lattice) -> None:
+        nodes, edges = len(self.text), self.edges
         order, begin, log_p = lattice.chances(self.sharpness)
         upto = np.cumsum(np.exp(log_p))
         upto -= np.concatenate([[0.0], upto])[begin[lattice.start[order]]]
         stop = np.zeros(len(lattice.text), bool)
         stop[lattice.last] = True
-        new = {"first": lattice.first + nodes, "begin": begin[1:] + edges, "stop": stop, "start": lattice.start[order] + nodes,
-               "to": lattice.end[order] + nodes, "piece": lattice.piece[order], "log_p": log_p, "upto": upto}
-        for name, values in new.items():
-            setattr(self, name, np.concatenate([getattr(self, name), values]))
-        self.text += lattice.text
+        self._put("first", units, lattice.first + nodes)
+        self._put("begin", nodes + 1, begin[1:] + edges)
+        self._put("stop", nodes, stop)
+        for name, values in {"start": lattice.start[order] + nodes, "to": lattice.end[order] + nodes, "piece": lattice.piece[order],
+                             "log_p": log_p, "upto": upto}.items():
+            self._put(name, edges, values)
+        self.text, self.edges = self.text + lattice.text, edges + len(order)
 
     def walk(self, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From each node to the end of its unit: which walk, and which edge, in order."""
@@ -177,37 +190,32 @@ def _branch(sampler: _Sampler, codes: np.ndarray, old: np.ndarray, depth: int, b
     return np.concatenate([old[:depth], [edge], rest])
 
 
-def _ids(sampler: _Sampler, edges: np.ndarray) -> np.ndarray:
-    """Piece ids of a path, with unknown characters as their bytes."""
+def _ids(sampler: _Sampler, edges: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of paths laid end to end, with unknown characters as their bytes, and where each path begins."""
     own, piece = sampler.vocabulary, sampler.piece[edges]
     odd = np.flatnonzero(piece < 0)
     if not len(odd):
-        return piece
+        return piece, begin
     if own.bytes_ is None:
-        return np.where(piece < 0, own.unknown, piece)
+        return np.where(piece < 0, own.unknown, piece).astype(np.int32), begin
     parts = [own.bytes_[np.frombuffer(sampler.text[i].encode(), np.uint8)] for i in sampler.start[edges[odd]]]
     many = np.ones(len(piece), np.int64)
     many[odd] = [len(p) for p in parts]
     out = np.repeat(piece, many)
     out[np.repeat(piece < 0, many)] = np.concatenate(parts)
-    return out
+    return out, np.append(0, np.cumsum(many))[begin]
+
+
+def _decoded(vocabulary: Vocabulary, ids: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes of several texts, each behind a blank, whose ids begin at the places given."""
+    _, at, data = vocabulary.as_bytes.take(pa.array(ids)).buffers()
+    ends = np.frombuffer(at, np.int64)[begin] if len(ids) else begin.astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(begin) - 1, [None, pa.py_buffer(ends), data])
 
 
 def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     """The text of piece ids; bytes that aren't UTF-8 become U+FFFD."""
-    if vocabulary.bytes_ is not None:
-        low, high = int(vocabulary.bytes_[0]), int(vocabulary.bytes_[-1])
-        coded = np.flatnonzero((ids >= low) & (ids <= high))
-        if len(coded):
-            runs = np.split(coded, np.flatnonzero(np.diff(coded) > 1) + 1)
-            parts, at = [], 0
-            for run in runs:
-                parts += ["".join(map(vocabulary.pieces.__getitem__, ids[at : run[0]].tolist())),
-                          (ids[run] - low).astype(np.uint8).tobytes().decode(errors="replace")]
-                at = run[-1] + 1
-            parts.append("".join(map(vocabulary.pieces.__getitem__, ids[at:].tolist())))
-            return "".join(parts).replace(BLANK, " ")[1:]
-    return "".join(map(vocabulary.pieces.__getitem__, ids.tolist())).replace(BLANK, " ")[1:]
+    return _decoded(vocabulary, ids, np.array([0, len(ids)]))[0].as_py()[1:].decode(errors="replace")
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text",
@@ -233,13 +241,16 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
                 texts = [t or "" for t in batch["text"].to_pylist()]
                 keys = mix(batch["id"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(seed << 32))
                 found = sampler.run([_segmentations(sampler, c, key, samples) for c, key in zip(sampler.codes(texts), keys)])
-                rows = []
-                for doc, text, paths in zip(batch["id"].to_pylist(), texts, found):
-                    for n, (path, log_p, score) in enumerate(paths, 1):
-                        ids = _ids(sampler, path)
-                        rows.append((doc, n, ids.astype(np.int32), log_p, score, decode(own, ids) == text))
-                columns = list(zip(*rows))
-                kinds = (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.bool_())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "sample", "ids", "log_probability", "log_inclusion", "exact"])
+                many = np.fromiter(map(len, found), np.int64, len(found))
+                of, samples_ = np.repeat(np.arange(len(found)), many), list(chain.from_iterable(found))
+                begin = np.append(0, np.cumsum([len(path) for path, _, _ in samples_], dtype=np.int64))
+                ids, begin = _ids(sampler, np.concatenate([path for path, _, _ in samples_]), begin)
+                given = pa.array([" " + t if t else "" for t in texts], pa.large_string()).cast(pa.large_binary())
+                exact = pc.equal(_decoded(own, ids, begin), given.take(pa.array(of)))
+                yield pa.RecordBatch.from_arrays([
+                    batch["id"].take(pa.array(of)), pa.array(np.arange(len(of)) - (np.cumsum(many) - many)[of] + 1, pa.int32()),
+                    pa.ListArray.from_arrays(begin.astype(np.int32), ids.astype(np.int32)), pa.array([p for _, p, _ in samples_], pa.float64()),
+                    pa.array([score for _, _, score in samples_], pa.float64()), exact,
+                ], ["doc_id", "sample", "ids", "log_probability", "log_inclusion", "exact"])
 
     return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(sampled, _SCHEMA)

@@ -15,6 +15,7 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 BLANK = "▁"
@@ -70,6 +71,14 @@ class Vocabulary:
     def lengths(self) -> np.ndarray:
         return np.array([len(p) for p in self.pieces], np.int32)
 
+    @cached_property
+    def as_bytes(self) -> pa.Array:
+        """What each piece stands for in a text."""
+        out = [p.replace(BLANK, " ").encode() for p in self.pieces]
+        for value, i in enumerate([] if self.bytes_ is None else self.bytes_.tolist()):
+            out[i] = bytes([value])
+        return pa.array(out, pa.large_binary())
+
     @cached_property
     def unit(self) -> re.Pattern:
         """Matches the units of a text: the whole text if a piece joins words or lines."""
@@ -80,7 +89,7 @@ class Vocabulary:
         return self.unit.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("automaton", "unit", "lengths")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("automaton", "as_bytes", "unit", "lengths")}
 
 
 class Lattice:
