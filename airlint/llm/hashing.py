@@ -99,7 +99,7 @@ def words(data: np.ndarray, at: np.ndarray, lower: bool = False) -> Words:
     return Words(ids, start, end, np.searchsorted(start, at))
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The batch in pieces of about ``size`` bytes of text, a single longer text on its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
     start = 0

@@ -25,8 +25,8 @@ from airlint.llm.unigram import BLANK, Lattice, Vocabulary
 
 #: Log of a share that is nothing beside 1.
 _NEGLIGIBLE = 60.0
-#: Characters of different units above which a task forgets their lattices.
-_KEPT = 1_000_000
+#: Characters of different units above which a task forgets their lattices, and bytes of text that it takes at once.
+_KEPT, _SLICE = 1_000_000, 1 << 18
 #: Walks to take: the nodes that they start at, and their seeds.
 _Walks = tuple[np.ndarray, np.ndarray]
 #: A path with its log probability and log inclusion score.
@@ -237,7 +237,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
         own = vocabulary.value
         sampler = _Sampler(own, sharpness)
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", _SLICE):
                 texts = [t or "" for t in batch["text"].to_pylist()]
                 keys = mix(batch["id"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(seed << 32))
                 found = sampler.run([_segmentations(sampler, c, key, samples) for c, key in zip(sampler.codes(texts), keys)])
