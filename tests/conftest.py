@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "airports", "airlines", "routes", "airport_feed", "airline_feed", "route_feed",
-    "validation_history", "planes",
+    "validation_history", "planes", "route_reviews",
 ]
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from airlint.operators.nearest import nearest
 from airlint.operators.profiles import profile_columns
 from airlint.operators.references import find_repairs, repaired
 from airlint.operators.similarity import most_similar
@@ -16,6 +17,7 @@ from airlint.operators.versions import versions
 from airlint.plans import curation as C
 from airlint.plans.common import network
 from airlint.plans.jobs import results_dir
+from airlint.plans.scores import route_anomaly_scores
 from airlint.schemas import AIRPORTS, ROUTES
 from airlint.sources.results import read_named
 from conftest import duck, rows_of, sf_dir
@@ -116,6 +118,46 @@ def test_similar_airports_are_nearly_the_most_similar(spark, folder):
     assert (got >= 0.9 * best)[best > 0].mean() >= 0.95
 
 
+def kilometres(places: np.ndarray) -> np.ndarray:
+    """All distances between places given in degrees."""
+    lat, lon = np.radians(places.T)[:, :, None]
+    chord = np.sin((lat - lat.T) / 2) ** 2 + np.cos(lat) * np.cos(lat.T) * np.sin((lon - lon.T) / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(np.minimum(chord, 1)))
+
+
+def test_nearest_airports(spark):
+    rows = duck(sf_dir("sf0.1")).execute(
+        "SELECT Airport_ID, Latitude::DOUBLE, Longitude::DOUBLE FROM airports WHERE Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180").fetchall()
+    away = kilometres(np.array([r[1:] for r in rows]))
+    np.fill_diagonal(away, np.inf)
+    place = {r[0]: i for i, r in enumerate(rows)}
+    found = C.nearest_airports(spark, sf_dir("sf0.1")).collect()
+    assert sorted(r.Airport_ID for r in found) == sorted(place)
+    for r in found:
+        a, b = place[r.Airport_ID], place[r.nearest_ID]
+        assert a != b and abs(r.distance_km - away[a].min()) < 1e-5 and abs(away[a, b] - away[a].min()) < 1e-5
+
+
+def test_nearest_over_the_date_line_and_the_poles(spark):
+    rows = [(1, 0.0, 180.0), (2, 0.0, -180.0), (3, 0.0, -179.9), (4, 90.0, 10.0), (5, 90.0, -70.0), (6, -80.0, 0.0), (7, None, 3.0), (8, 91.0, 3.0)]
+    points = spark.createDataFrame(rows, "id int, lat double, lon double")
+    found = {r.id: (r.nearest, round(r.distance_km, 3)) for r in nearest(points, "id", "lat", "lon").collect()}
+    assert found == {1: (2, 0), 2: (1, 0), 3: (1, 11.119), 4: (5, 0), 5: (4, 0), 6: (3, 11119.491)}
+    assert nearest(points.where("id = 6"), "id", "lat", "lon").collect() == []
+
+
+def test_scores_tell_wrong_routes_from_sound_ones(spark):
+    reviews = "SELECT Route_ID, Wrong FROM route_reviews WHERE Wrong IS NOT NULL"
+    verdict = dict(duck(sf_dir("sf0.01")).execute(reviews).fetchall())
+    found = route_anomaly_scores(spark, sf_dir("sf0.01")).where("held_out").collect()
+    judged = [(r.score, verdict[r.Route_ID]) for r in found if r.Route_ID in verdict]
+    score, wrong = np.array(judged, float).T
+    assert len(judged) > 300 and ((score >= 0) & (score <= 1)).all()
+    share = wrong.mean()
+    assert np.mean((score - wrong) ** 2) < 0.7 * share * (1 - share)
+    assert ((score > 0.5) == wrong).mean() > 0.8
+
+
 def test_similarity_without_shared_items(spark):
     schema = "g string, i string, n long"
     assert most_similar(spark.createDataFrame([], schema), "g", "i", "n").collect() == []
