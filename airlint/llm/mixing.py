@@ -10,16 +10,17 @@ arithmetic, so a document finds the slots of its blocks without a join.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlint.llm.hashing import mix
-from airlint.llm.text import WORD, word_count
+from airlint.llm.hashing import mix, slices, text_bytes, words
+from airlint.llm.text import word_count
 
 _ROUNDS = 24
 _PIECES = "array<struct<shard: int, slot: long, offset: long, first_word: long, n_words: long>>"
@@ -169,24 +170,29 @@ def mixed_texts(mixed: DataFrame, text_column: str = "text", shards: int = 64) -
     documents that share a slot stay apart. White space before a word goes with it, and what
     follows the last word stays there.
     """
-    word = re.compile(WORD)
-
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series, first: pd.Series, many: pd.Series) -> pd.Series:
-        out = []
-        for text, begins, lengths in zip(texts, first, many):
-            if len(begins):
-                ends = [0, *(w.end() for w in word.finditer(text))]
-                ends[-1] = len(text)
-                out.append([text[ends[b] : ends[b + n]] for b, n in zip(begins, lengths)])
-            else:
-                out.append([])
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("array<struct<begin: int, size: int>>")
+    def bytes_of(texts: pa.Array, first: pa.Array, many: pa.Array) -> pa.Array:
+        """Where the words of each piece lie in the text."""
+        out = [np.zeros((2, 0), np.int64)]
+        for batch in slices(pa.RecordBatch.from_arrays([texts, first, many], ["text", "first", "many"]), "text"):
+            data, at = text_bytes(batch["text"])
+            found = words(data, at)
+            of = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["first"]).to_numpy())
+            begin, n = (pc.list_flatten(batch[c]).to_numpy() for c in ("first", "many"))
+            # The last word of the piece, and the one before the piece.
+            last, before = found.first[of] + begin + n - 1, found.first[of] + begin - 1
+            start = np.where(begin > 0, found.end[before], at[of]) if len(of) else begin
+            end = np.where(last + 1 == found.first[of + 1], at[of + 1], found.end[last]) if len(of) else begin
+            out.append(np.stack([start - at[of], end - start]))
+        start, size = np.concatenate(out, axis=1).astype(np.int32)
+        ends = np.append(0, np.cumsum(pc.list_value_length(first).to_numpy())).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([start, size], ["begin", "size"]))
 
     place = ("shard", "slot", "offset")
     others = [c for c in mixed.columns if c not in ("pieces", text_column, *place)]
-    texts = cut(text_column, F.col("pieces.first_word"), F.col("pieces.n_words"))
-    pieces = mixed.select(*others, "pieces", texts.alias("_texts")).select(
+    spans = bytes_of(text_column, F.col("pieces.first_word"), F.col("pieces.n_words"))
+    texts = F.transform("_spans", lambda s: F.substring(F.col(text_column).cast("binary"), s["begin"] + 1, s["size"]).cast("string"))
+    pieces = mixed.select(*others, text_column, "pieces", spans.alias("_spans")).select(*others, "pieces", texts.alias("_texts")).select(
         *others, F.explode(F.arrays_zip(F.col("pieces").alias("at"), F.col("_texts").alias("text"))).alias("_piece"))
     return pieces.select(*others, F.col("_piece.text").alias(text_column), *[F.col("_piece.at")[c].alias(c) for c in place]).repartitionById(
         shards, "shard").sortWithinPartitions(*place)
