@@ -26,7 +26,7 @@ from airlint.llm.unigram import BLANK, Lattice, Vocabulary
 #: Log of a share that is nothing beside 1.
 _NEGLIGIBLE = 60.0
 #: Characters of different units above which a task forgets their lattices, and bytes of text that it takes at once.
-_KEPT, _SLICE = 1_000_000, 1 << 18
+_KEPT, _SLICE = 400_000, 1 << 18
 #: Walks to take: the nodes that they start at, and their seeds.
 _Walks = tuple[np.ndarray, np.ndarray]
 #: A path with its log probability and log inclusion score.
