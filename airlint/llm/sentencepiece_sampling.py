@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlint.llm.hashing import mix, slices
-from airlint.llm.unigram import BLANK, Lattice, Vocabulary
+from airlint.llm.unigram import Lattice, Vocabulary
 
 #: Log of a share that is nothing beside 1.
 _NEGLIGIBLE = 60.0
@@ -74,7 +74,7 @@ class _Sampler:
         known = len(self.number)
         codes = [np.fromiter(map(self.number.__getitem__, self.vocabulary.units(t)), np.int64) for t in texts]
         if len(self.number) > known:
-            self._add(known, Lattice(self.vocabulary, list(islice(self.number, known, None))))
+            self._add(known, Lattice(self.vocabulary, list(islice(self.number, known, None)), by_length=True))
         return codes
 
     def _add(self, units: int, lattice: Lattice) -> None:
@@ -207,15 +207,15 @@ def _ids(sampler: _Sampler, edges: np.ndarray, begin: np.ndarray) -> tuple[np.nd
 
 
 def _decoded(vocabulary: Vocabulary, ids: np.ndarray, begin: np.ndarray) -> pa.Array:
-    """The UTF-8 bytes of several texts, each behind a blank, whose ids begin at the places given."""
+    """The UTF-8 bytes of several normalised texts, whose ids begin at the places given."""
     _, at, data = vocabulary.as_bytes.take(pa.array(ids)).buffers()
     ends = np.frombuffer(at, np.int64)[begin] if len(ids) else begin.astype(np.int64)
     return pa.Array.from_buffers(pa.large_binary(), len(begin) - 1, [None, pa.py_buffer(ends), data])
 
 
 def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
-    """The text of piece ids; bytes that aren't UTF-8 become U+FFFD."""
-    return _decoded(vocabulary, ids, np.array([0, len(ids)]))[0].as_py()[1:].decode(errors="replace")
+    """The text of piece ids, as its model normalised it; bytes that aren't UTF-8 become U+FFFD."""
+    return _decoded(vocabulary, ids, np.array([0, len(ids)]))[0].as_py()[vocabulary.led :].decode(errors="replace")
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text",
@@ -226,7 +226,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
     replacement by their probability to the power of ``sharpness``, in order from 1 up. A
     text that has fewer gives fewer rows. ``log_inclusion`` is the log of the chance to be
     among them, given the rest. ``exact`` tells that the ids decode to the
-    text again, which fails where it holds U+2581 itself, or unknown characters without byte pieces.
+    text again (as normalised by the model, if it does that), which fails where it holds U+2581 itself, or unknown characters without byte pieces.
     Draws depend on ``seed`` and the id, so rows that repeat an id and text agree. Null and
     empty texts have one segmentation without ids. A null id counts as 0 for the draws.
     Other columns are ignored. The model file is read by the driver alone.
@@ -245,7 +245,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_column: str = "doc
                 of, samples_ = np.repeat(np.arange(len(found)), many), list(chain.from_iterable(found))
                 begin = np.append(0, np.cumsum([len(path) for path, _, _ in samples_], dtype=np.int64))
                 ids, begin = _ids(sampler, np.concatenate([path for path, _, _ in samples_]), begin)
-                given = pa.array([" " + t if t else "" for t in texts], pa.large_string()).cast(pa.large_binary())
+                given = pa.array(list(map(own.normalised, texts)), pa.large_string()).cast(pa.large_binary())
                 exact = pc.equal(_decoded(own, ids, begin), given.take(pa.array(of)))
                 yield pa.RecordBatch.from_arrays([
                     batch["id"].take(pa.array(of)), pa.array(np.arange(len(of)) - (np.cumsum(many) - many)[of] + 1, pa.int32()),

@@ -19,7 +19,7 @@ def count_tokens(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
     An automaton over the vocabulary lists all pieces in a text, and dynamic programming
     carries the best score and its number of pieces from character to character. Scores
     start anew at every word, so a text counts as many tokens as its words, however long it
-    is. Null and empty texts count 0. Repeated ids and null ids stay separate rows; other
+    is. Texts are normalised as the model says. Null and empty texts count 0. Repeated ids and null ids stay separate rows; other
     columns are ignored. The model file is read by the driver alone.
 
     Counts of words are remembered within a task, for up to a million words at a time.

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from airlint.llm.sentencepiece_sampling import decode, sample_segmentations
 from airlint.llm.token_counts import count_tokens
@@ -61,6 +61,46 @@ def test_each_sample_tells_if_it_decodes_to_the_text(spark, tmp_path):
     assert {r.exact for r in rows} == {True, False}
 
 
+@pytest.fixture(params=[(True, True), (False, True), (True, False), (False, False)])
+def normalising_model(vocabulary, tmp_path, request):
+    """A unigram model whose normaliser folds characters, with and without a blank in front and byte pieces."""
+    led, with_bytes = request.param
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, with_bytes
+    kind = model.SentencePiece.Type.Value
+    model.pieces.add(piece="<unk>", score=0, type=kind("UNKNOWN"))
+    for i in vocabulary.bytes_ if with_bytes else []:
+        model.pieces.add(piece=vocabulary.pieces[i], score=0, type=kind("BYTE"))
+    random = np.random.default_rng(5)
+    for i in vocabulary.ordinary[:6000]:
+        model.pieces.add(piece=vocabulary.pieces[i], score=-random.uniform(4, 12), type=kind("NORMAL"))
+    for letter in "▁abcdefghijklmnopqrstuvwxyz":
+        if letter not in vocabulary.pieces[vocabulary.ordinary[0] : vocabulary.ordinary[6000]]:
+            model.pieces.add(piece=letter, score=-random.uniform(12, 14), type=kind("NORMAL"))
+    model.normalizer_spec.ParseFromString(SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=led).serialized_normalizer_spec())
+    (tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+    return str(tmp_path / "unigram.model")
+
+
+def test_texts_are_normalised_as_the_model_says(spark, normalising_model):
+    texts = [*TEXTS, "  Ｆｕｌｌ width  ﬁgures\tand\r\n tabs  ", "e\u0301te\u0301", "\u200b", "a\u3000b", "½ ™ ①", "漢字漢字 漢"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer, own = SentencePieceProcessor(model_file=normalising_model), Vocabulary.load(normalising_model)
+    want = {i: len(tokenizer.encode(t or "")) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in count_tokens(docs, normalising_model).collect()} == want
+    for r in sample_segmentations(docs, normalising_model).collect():
+        assert r.exact == (own.unknown not in r.ids)
+        if r.exact:
+            assert decode(own, np.array(r.ids, int)) == tokenizer.normalize(texts[r.doc_id] or "").replace("▁", " ")[own.led :]
+
+
+def test_pieces_are_the_same_by_length_and_by_automaton(vocabulary):
+    units = [u for t in TEXTS for u in vocabulary.units(t or "")]
+    edges = [Lattice(vocabulary, units, by_length) for by_length in (False, True)]
+    one, other = (set(zip(e.start.tolist(), e.end.tolist(), e.piece.tolist())) for e in edges)
+    assert one == other and len(one) == len(edges[0].start) == len(edges[1].start)
+
+
 def test_samples_follow_the_probabilities_without_replacement(spark, vocabulary):
     n = 8000
     docs = spark.range(n).selectExpr("id as doc_id", "'to the' as text")
