@@ -26,7 +26,7 @@ from airlint.llm.unigram import Lattice, Vocabulary
 #: Log of a share that is nothing beside 1.
 _NEGLIGIBLE = 60.0
 #: Characters of different units above which a task forgets their lattices, and bytes of text that it takes at once.
-_KEPT, _SLICE = 400_000, 1 << 18
+_KEPT, _SLICE = 1_000_000, 1 << 18
 #: Walks to take: the nodes that they start at, and their seeds.
 _Walks = tuple[np.ndarray, np.ndarray]
 #: A path with its log probability and log inclusion score.
@@ -48,20 +48,22 @@ class _Sampler:
 
     def __init__(self, vocabulary: Vocabulary, sharpness: float):
         self.vocabulary, self.sharpness = vocabulary, sharpness
+        self.first, self.begin, self.stop = np.zeros(0, np.int32), np.zeros(1, np.int32), np.zeros(0, bool)
+        self.to, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        # Of each edge: its log probability, and the chance of it and those before it at its node.
+        self.log_p, self.upto = np.zeros(0), np.zeros(0, np.float32)
         self._forget()
 
     def _forget(self) -> None:
+        """Begin anew in the same arrays."""
         self.number: dict[str, int] = defaultdict(count().__next__)
-        self.text, self.edges = "", 0
-        self.first, self.begin, self.stop = np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, bool)
-        self.start, self.to, self.piece = (np.zeros(0, np.int32) for _ in range(3))
-        self.log_p, self.upto = np.zeros(0), np.zeros(0)
+        self.text, self.nodes, self.edges = [], 0, 0
 
     def _put(self, name: str, at: int, values: np.ndarray) -> None:
         """Write values behind those there are. Room is made for more than them, so most calls copy nothing else."""
         held, end = getattr(self, name), at + len(values)
         if end > len(held):
-            room = np.empty(2 * end, held.dtype)
+            room = np.empty(end * 3 // 2, held.dtype)
             room[:at] = held[:at]
             setattr(self, name, room)
             held = room
@@ -69,7 +71,7 @@ class _Sampler:
 
     def codes(self, texts: list[str]) -> list[np.ndarray]:
         """The numbers of each text's units, valid until the next call."""
-        if len(self.text) > _KEPT:
+        if self.nodes > _KEPT:
             self._forget()
         known = len(self.number)
         codes = [np.fromiter(map(self.number.__getitem__, self.vocabulary.units(t)), np.int64) for t in texts]
@@ -78,19 +80,24 @@ class _Sampler:
         return codes
 
     def _add(self, units: int, lattice: Lattice) -> None:
-        nodes, edges = len(self.text), self.edges
+        nodes, edges = self.nodes, self.edges
         order, begin, log_p = lattice.chances(self.sharpness)
         upto = np.cumsum(np.exp(log_p))
-        upto -= np.concatenate([[0.0], upto])[begin[lattice.start[order]]]
+        upto -= np.append(0.0, upto)[begin[lattice.start[order]]]
+        upto[begin[1:][np.diff(begin) > 0] - 1] = 1  # Draws are smaller, so the last edge takes what is left.
         stop = np.zeros(len(lattice.text), bool)
         stop[lattice.last] = True
         self._put("first", units, lattice.first + nodes)
         self._put("begin", nodes + 1, begin[1:] + edges)
         self._put("stop", nodes, stop)
-        for name, values in {"start": lattice.start[order] + nodes, "to": lattice.end[order] + nodes, "piece": lattice.piece[order],
-                             "log_p": log_p, "upto": upto}.items():
+        for name, values in {"to": lattice.end[order] + nodes, "piece": lattice.piece[order], "log_p": log_p, "upto": upto}.items():
             self._put(name, edges, values)
-        self.text, self.edges = self.text + lattice.text, edges + len(order)
+        self.text.append(lattice.text)
+        self.nodes, self.edges = nodes + len(lattice.text), edges + len(order)
+
+    def start(self, edges: np.ndarray) -> np.ndarray:
+        """The node that each edge starts at."""
+        return np.searchsorted(self.begin[: self.nodes + 1], edges, side="right") - 1
 
     def walk(self, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From each node to the end of its unit: which walk, and which edge, in order."""
@@ -101,12 +108,11 @@ class _Sampler:
             if not len(of):
                 break
             turn += 1
-            edge, end = self.begin[node], self.begin[node + 1] - 1
-            draw = _uniform(seed[of] + np.uint64(turn))
-            rest = np.flatnonzero((self.upto[edge] < draw) & (edge < end))
+            edge, draw = self.begin[node], _uniform(seed[of] + np.uint64(turn))
+            rest = np.flatnonzero(self.upto[edge] < draw)
             while len(rest):
                 edge[rest] += 1
-                rest = rest[(self.upto[edge[rest]] < draw[rest]) & (edge[rest] < end[rest])]
+                rest = rest[self.upto[edge[rest]] < draw[rest]]
             walks.append(of)
             taken.append(edge)
             node = self.to[edge]
@@ -180,8 +186,8 @@ def _segmentations(sampler: _Sampler, codes: np.ndarray, key: np.uint64, k: int)
 
 def _branch(sampler: _Sampler, codes: np.ndarray, old: np.ndarray, depth: int, barred: tuple, seed: np.uint64) -> Generator[_Walks, np.ndarray, np.ndarray]:
     """A random path that follows ``old`` for ``depth`` edges and then takes none of ``barred``."""
-    node = sampler.start[old[depth]]
-    choice = np.setdiff1d(np.arange(sampler.begin[node], sampler.begin[node + 1]), barred)
+    node = sampler.start(old[depth])
+    choice = np.array([edge for edge in range(sampler.begin[node], sampler.begin[node + 1]) if edge not in barred])
     weight = np.cumsum(np.exp(sampler.log_p[choice] - sampler.log_p[choice].max()))
     edge = choice[np.searchsorted(weight, _uniform(np.array([seed ^ np.uint64(1)]))[0] * weight[-1])]
     done = int(sampler.stop[sampler.to[old[:depth]]].sum())
@@ -198,7 +204,8 @@ def _ids(sampler: _Sampler, edges: np.ndarray, begin: np.ndarray) -> tuple[np.nd
         return piece, begin
     if own.bytes_ is None:
         return np.where(piece < 0, own.unknown, piece).astype(np.int32), begin
-    parts = [own.bytes_[np.frombuffer(sampler.text[i].encode(), np.uint8)] for i in sampler.start[edges[odd]]]
+    text = "".join(sampler.text)
+    parts = [own.bytes_[np.frombuffer(text[i].encode(), np.uint8)] for i in sampler.start(edges[odd])]
     many = np.ones(len(piece), np.int64)
     many[odd] = [len(p) for p in parts]
     out = np.repeat(piece, many)
