@@ -1,6 +1,7 @@
 """Mixing sources to target weights, in blocks of equally many words.
 
-The documents of a source, put one after the other, are cut into blocks. Output slots are
+The documents of a source, put one after the other, are cut into blocks. Sources that need only a few
+blocks have smaller ones, so that whole blocks come near their targets too. Output slots are
 shared out by drawing, shard after shard, how many come from each source. The j-th slot of
 a source takes the block at place j of a pseudorandom order of its blocks, which starts
 anew, in the same order, once every block was used. The slots that a shard has from all
@@ -18,11 +19,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from airlint.llm.hashing import mix, slices, text_bytes, words
 from airlint.llm.text import word_count
 
 _ROUNDS = 24
+#: Blocks that the target of a source has at least, if it has as many words.
+_FINE = 100
+_FIGURES = (StructField("_number", IntegerType()), StructField("_size", LongType()), StructField("_target", DoubleType()))
 _PIECES = "array<struct<shard: int, slot: long, offset: long, first_word: long, n_words: long>>"
 
 
@@ -32,6 +37,8 @@ class Source:
 
     size: int
     target: float
+    #: Words in a block, and how many blocks there are.
+    block: int
     blocks: int
     slots: int
     seed: int
@@ -78,7 +85,8 @@ def plan_mix(sizes: dict[str | None, int], weights: tuple[float, ...], most: flo
     One row per source passes the driver.
     """
     goal = targets(sizes, weights, most)
-    blocks = {s: -(-n // block) for s, n in sizes.items()}
+    width = {s: min(block, max(1, int(goal[s] / _FINE))) for s in sizes}
+    blocks = {s: -(-n // width[s]) for s, n in sizes.items()}
     slots = {s: min(round(goal[s] * blocks[s] / n), int(most * blocks[s])) if n else 0 for s, n in sizes.items()}
     names, rng = list(goal), np.random.default_rng(seed)
     left = np.array([slots[s] for s in names], np.int64)
@@ -92,7 +100,7 @@ def plan_mix(sizes: dict[str | None, int], weights: tuple[float, ...], most: flo
         left = left - drawn[shard]
     ends = np.cumsum(drawn, axis=0)
     shift = np.cumsum(drawn, axis=1) - ends
-    return {s: Source(sizes[s], goal[s], blocks[s], slots[s], seed * 1_000_003 + i, ends[:, i], shift[:, i])
+    return {s: Source(sizes[s], goal[s], width[s], blocks[s], slots[s], seed * 1_000_003 + i, ends[:, i], shift[:, i])
             for i, s in enumerate(names)}, drawn.sum(axis=1)
 
 
@@ -123,17 +131,20 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.broadcast(before) if groups * len(plan) < 10_000 else before,
         F.col(source_column).eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_of")))
 
+    spark, given = docs.sparkSession, docs.schema[source_column]
+    figures = spark.createDataFrame(
+        [(name, i, s.size, float(s.target)) for i, (name, s) in enumerate(plan.items())],
+        StructType([StructField("_name", given.dataType), *_FIGURES]))
+    sources = spark.sparkContext.broadcast(list(plan.values()))
+
     @F.pandas_udf(_PIECES)
     def pieces(source: pd.Series, at: pd.Series, size: pd.Series) -> pd.Series:
-        out = [[] for _ in range(len(source))]
-        source = source.astype(object).where(source.notna(), None)
-        for name in set(source):
-            s = plan[name]
-            rows = np.flatnonzero([x == name for x in source])
-            rows = rows[size.to_numpy()[rows] > 0]
-            if not len(rows):
-                continue
-            start, n = at.to_numpy()[rows], size.to_numpy()[rows]
+        out, of_row = [[] for _ in range(len(source))], source.to_numpy()
+        filled = np.flatnonzero(size > 0)
+        filled = filled[np.argsort(of_row[filled], kind="stable")]
+        for rows in np.split(filled, np.flatnonzero(np.diff(of_row[filled])) + 1) if len(filled) else []:
+            s = sources.value[of_row[rows[0]]]
+            block, start, n = s.block, at.to_numpy()[rows], size.to_numpy()[rows]
             first, last = start // block, (start + n - 1) // block
             many = last - first + 1
             row = np.repeat(np.arange(len(rows)), many)
@@ -151,14 +162,11 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                     out[to].append(tuple(piece))
         return pd.Series(out)
 
-    known = F.create_map(*[x for s, p in plan.items() if s is not None for x in (F.lit(s), F.struct(F.lit(p.size).cast("long"), F.lit(p.target)))]) if any(s is not None for s in plan) else None
-    of_null = plan.get(None, Source(0, 0.0, 0, 0, 0, np.zeros(0), np.zeros(0)))
-    null = F.struct(F.lit(of_null.size).cast("long"), F.lit(float(of_null.target)))
-    mine = F.coalesce(known[F.col(source_column)], null) if known is not None else null
-    return placed.withColumn("pieces", pieces(source_column, F.col("_at") + F.col("_before"), "size")).withColumns({
-        "source_size": mine["col1"], "target": mine["col2"],
-        "taken": F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["n_words"]),
-    }).drop("_group", "_of", "_source", "_before", "_at", "_tie")
+    new = ("source_size", "target")
+    known = placed.drop(*new).join(figures, F.col(source_column).eqNullSafe(F.col("_name")))
+    return known.withColumn("pieces", pieces("_number", F.col("_at") + F.col("_before"), "size")).withColumn(
+        "taken", F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["n_words"]),
+    ).withColumnsRenamed({"_size": "source_size", "_target": "target"}).drop("_group", "_of", "_source", "_before", "_at", "_tie", "_name", "_number")
 
 
 def mixed_texts(mixed: DataFrame, text_column: str = "text", shards: int = 64) -> DataFrame:

@@ -143,6 +143,16 @@ def test_mix_meets_its_targets_and_repeats_itself(docs, rows):
     assert texts == {i: r.taken for i, r in got.items() if r.taken}
 
 
+def test_mix_takes_its_share_of_many_small_sources(spark):
+    docs = spark.range(600).selectExpr("id as doc_id", "'a b c d' as text", "nullif(format_string('s%03d', id div 2), 's007') as source")
+    taken = defaultdict(int)
+    for r in mix_sources(docs).collect():
+        taken[r.source, r.target] += r.taken
+        assert r.source_size == 8 and r.taken <= 12
+    assert len(taken) == 300 and {round(target) for _, target in taken} == {3, 6, 15}
+    assert all(abs(n - target) <= 0.5 for (_, target), n in taken.items())
+
+
 def test_mixed_texts_are_unbroken_runs_in_shards(spark):
     # Made-up documents whose words tell where they stood.
     texts = {i: f" {i}.0" + "".join(f"  {i}.{w}" for w in range(1, 50 + 37 * i)) + "\n" for i in range(40)}
