@@ -36,7 +36,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document: counts and places by kind, and how many look live."""
+    """The credentials in each document: counts and places by kind, how many look live, and who else holds each."""
     found = find_secrets(table(spark, data_dir, "documents"))
     named = F.filter("spans", lambda s: s["kind"].isin([p.kind for p in NAMED]))
 
@@ -45,7 +45,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id", *[count(p.kind) for p in NAMED], F.sha2(as_text(named), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"),
-        F.size(F.filter("spans", lambda s: s["use"] == "live")).cast("long").alias("n_live"))
+        F.size(F.filter("spans", lambda s: s["use"] == "live")).cast("long").alias("n_live"),
+        F.transform("spans", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "use", "owners", "repositories")])).alias("held"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

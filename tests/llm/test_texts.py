@@ -14,6 +14,7 @@ from airlint.llm.exact_dedup import exact_duplicates
 from airlint.llm.mixing import mix_sources, mixed_texts, place_of, targets
 from airlint.llm.near_dedup import near_duplicates
 from airlint.llm.quality import ACCEPTED, learn_quality, score_quality
+from airlint.llm.queries import secret_spans
 from airlint.llm.secrets import find_secrets
 from airlint.llm.substring_dedup import remove_repeated_passages
 from airlint.llm.suffix_dedup import remove_repeated_bytes
@@ -203,6 +204,19 @@ def test_secrets_of_every_kind(spark):
     }
 
 
+def test_the_secrets_of_a_table_tell_copied_examples_from_live_ones(spark, tmp_path):
+    # Credentials made up for this test. Three sources publish the first; one holds the second.
+    copied, live = "password=example12345", "é token: Qw7" + "x" * 12
+    held = [(1, copied, "a"), (2, copied, "b"), (3, copied, "c"), (4, live, "a"), (5, None, None)]
+    spark.createDataFrame(held, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in secret_spans(spark, str(tmp_path)).collect()}
+    assert [tuple(s) for s in got[2].held] == [("assign", 0, 21, "copied", 3, 3)]
+    assert [tuple(s) for s in got[4].held] == [("assign", 2, 24, "live", 1, 1)]
+    assert {i: (r.n_assign, r.n_access, r.n_hex, r.n_live, r.spans) for i, r in got.items()} == {
+        **dict.fromkeys((1, 2, 3), (1, 0, 0, 0, "assign:0:21")), 4: (1, 0, 0, 1, "assign:2:24"), 5: (0, 0, 0, 0, "")}
+    assert all(r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest() for r in got.values())
+
+
 def test_opaque_secrets_stay_whoever_holds_them(spark):
     # Credentials made up for this test.
     one, two, three = ("Zk9" + c + "aB3dE5fG7h" * 3 for c in "xyz")
