@@ -4,7 +4,7 @@ Counting is a grouped aggregate, so Spark combines partial counts on the map sid
 and a hot key costs one small row per partition, not a skewed task. Whole-table
 statistics are one aggregate row (number of groups, sum, sum of squares) that
 Spark combines from per-partition partial sums; its three whole numbers become
-literals of the row-level plan. Global ranks come from a histogram of the counts.
+literals of the row-level plan. The counts are stored once for both. Global ranks come from a histogram of the counts.
 Neither moves all groups into a single partition.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlint.functions.stats import SigmaBand
+from airlint.session import shared_dir
 
 WHOLE = T.DecimalType(38, 0)
 
@@ -45,6 +46,12 @@ def global_stats(counts: DataFrame, value: str) -> DataFrame:
     )
 
 
+def stored(counts: DataFrame) -> DataFrame:
+    """The counts kept in the shared checkpoint folder, so that what they were counted from is read once."""
+    shared_dir(counts.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
 def sigma_band(counts: DataFrame, value: str, k: int = 2) -> SigmaBand:
     """Compute n, sum and sum of squares of ``value`` in one aggregate (an action)."""
     row = global_stats(counts, value).first()
@@ -59,7 +66,9 @@ def with_global_stats(
     band: SigmaBand | None = None,
 ) -> DataFrame:
     """Attach the mean and population deviation of ``value`` over all rows to every row."""
-    band = band or sigma_band(counts, value)
+    if band is None:
+        counts = stored(counts)
+        band = sigma_band(counts, value)
     return counts.withColumns(
         {avg_name: F.lit(band.mean()).cast("double"),
          std_name: F.lit(band.deviation()).cast("double")}
@@ -75,6 +84,7 @@ def sigma_outliers(
 ) -> DataFrame:
     """Rows whose ``value`` lies strictly more than ``k`` population deviations from
     the mean of all rows, decided exactly. Outliers stay in the statistics."""
+    counts = stored(counts)
     band = sigma_band(counts, value, k)
     return with_global_stats(counts, value, avg_name, std_name, band).where(
         band.flags(F.col(value))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from airlint.functions.parse import parse_decimal, parse_whole_int, split_fields, strip_trailing_cr
 from airlint.functions.stats import SigmaBand
 from airlint.operators.sequence import number_rows
-from airlint.operators.stats import rank_by_count, sigma_outliers, top_by_count
+from airlint.operators.stats import group_counts, rank_by_count, sigma_outliers, top_by_count, with_global_stats
 
 
 def exact_flags(counts: list[int], k: int = 2) -> list[int]:
@@ -223,3 +223,18 @@ def test_schema_types(spark):
     out = sigma_outliers(df, "c")
     assert dict(out.dtypes)["avg_routes"] == "double"
     assert isinstance(out.schema["std_routes"].dataType, T.DoubleType)
+
+
+def test_outliers_read_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 1000, 1, 4).selectExpr("if(id < 500, 0, id) AS g").mapInArrow(counted, "g long")
+    assert [r.g for r in sigma_outliers(group_counts(rows, "g", "n"), "n").collect()] == [0]
+    assert read.value == 1000
+    assert with_global_stats(group_counts(rows, "g", "n"), "n").count() == 501
+    assert read.value == 2000
