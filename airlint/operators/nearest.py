@@ -19,6 +19,20 @@ def great_circle_km(latitude: Column, longitude: Column, to_latitude: Column, to
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
+def pairs_in_reach(asking: DataFrame, places: DataFrame, width: float) -> DataFrame:
+    """Each asking place with every other one in its own and the adjoining cells of ``width`` km."""
+    x, y = F.radians("lat"), F.radians("lon")
+    axes = (F.cos(x) * F.cos(y), F.cos(x) * F.sin(y), F.sin(x))
+    # The straight line between two places is never longer than the way over the ground.
+    cell = [F.floor(a * EARTH_KM / width) for a in axes]
+    near = [F.explode(F.array(*[c + i for i in (-1, 0, 1)])) for c in cell]
+    for name, column in zip("uvw", near):
+        asking = asking.withColumn(name, column)
+    others = places.select(F.col("id").alias("other"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), *[c.alias(n) for n, c in zip("uvw", cell)])
+    # Spark doesn't count the 27 cells of each place when it judges what is small enough to broadcast.
+    return asking.join(others.hint("merge"), ["u", "v", "w"]).where("id != other")
+
+
 def nearest(points: DataFrame, key: str, latitude: str, longitude: str, finest_km: float = 0.01, growth: float = 8) -> DataFrame:
     """For each point the nearest other one: key, ``nearest`` and ``distance_km``.
 
@@ -35,18 +49,9 @@ def nearest(points: DataFrame, key: str, latitude: str, longitude: str, finest_k
     together = placed.join(places.where("id != last").select("lat", "lon", F.col("id").alias("first"), "last"), ["lat", "lon"]).select(
         F.col("id").alias(key), F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first")).alias("nearest"), F.lit(0.0).alias("distance_km"))
 
-    x, y = F.radians("lat"), F.radians("lon")
-    axes = (F.cos(x) * F.cos(y), F.cos(x) * F.sin(y), F.sin(x))
     left, width, found = places.where("id = last").select("id", "lat", "lon"), finest_km, together
     while not left.isEmpty():
-        # The straight line between two places is never longer than the way over the ground.
-        cell = [F.floor(a * EARTH_KM / width) for a in axes]
-        near = [F.explode(F.array(*[c + i for i in (-1, 0, 1)])) for c in cell]
-        asking = left
-        for name, column in zip("uvw", near):
-            asking = asking.withColumn(name, column)
-        others = places.select(F.col("id").alias("other"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), *[c.alias(n) for n, c in zip("uvw", cell)])
-        pairs = asking.join(others, ["u", "v", "w"]).where("id != other")
+        pairs = pairs_in_reach(left, places, width)
         best = pairs.groupBy("id").agg(F.min(F.struct(great_circle_km(*map(F.col, ("lat", "lon", "to_lat", "to_lon"))).alias("km"), "other")).alias("best"))
         step = left.join(best, "id", "left").checkpoint()
         last = width > math.pi * EARTH_KM

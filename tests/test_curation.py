@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airlint.operators.nearest import nearest
+from airlint.operators.nearest import nearest, pairs_in_reach
 from airlint.operators.profiles import profile_columns
 from airlint.operators.references import find_repairs, repaired
 from airlint.operators.similarity import most_similar
@@ -146,6 +146,13 @@ def test_nearest_over_the_date_line_and_the_poles(spark):
     assert nearest(points.where("id = 6"), "id", "lat", "lon").collect() == []
 
 
+def test_places_are_not_sent_whole_to_look_for_others(spark):
+    places = spark.range(50).selectExpr("id", "id / 1e3 AS lat", "0D AS lon")
+    pairs = pairs_in_reach(places, places, 0.2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.where("abs(id - other) = 1").count() == 98
+
+
 def test_scores_tell_wrong_routes_from_sound_ones(spark):
     reviews = "SELECT Route_ID, Wrong FROM route_reviews WHERE Wrong IS NOT NULL"
     verdict = dict(duck(sf_dir("sf0.01")).execute(reviews).fetchall())
