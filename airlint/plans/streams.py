@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlint.plans.ingest import enforce_primary_key_airlines, enforce_primary_key_airports
-from airlint.schemas import FEEDS
+from airlint.schemas import FEEDS, TABLES
 from airlint.session import new_run_dir
 from airlint.sources.tables import read_table
 from airlint.streaming import feeds as SF
@@ -26,10 +26,12 @@ def stream_route_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream route lines, validate them against stored plus newly accepted parents, and
     keep the accepted routes with stable new Route_IDs."""
     root = new_run_dir(spark, "stream_route_ingest")
-    airports = read_table(spark, data_dir, "airports").select("Airport_ID").unionByName(
-        enforce_primary_key_airports(spark, data_dir).select("Airport_ID"))
-    airlines = read_table(spark, data_dir, "airlines").select("Airline_ID").unionByName(
-        enforce_primary_key_airlines(spark, data_dir).select("Airline_ID"))
+    accepted = {"airports": enforce_primary_key_airports, "airlines": enforce_primary_key_airlines}
+    for table, new in accepted.items():
+        # Stored, or every batch would parse the parents' feeds again.
+        key = TABLES[table].key
+        read_table(spark, data_dir, table).select(key).unionByName(new(spark, data_dir).select(key)).write.parquet(f"{root}/{table}")
+    airports, airlines = (spark.read.parquet(f"{root}/{table}") for table in accepted)
     sink = SF.RouteIngest(root, read_table(spark, data_dir, "routes"), airports, airlines)
     SF.run_stream(SF.read_feed_stream(spark, feed_glob(data_dir, "routes")), sink,
                   f"{root}/checkpoint")

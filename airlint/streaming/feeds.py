@@ -8,14 +8,13 @@ attempt; readers take one complete attempt per batch, so no line is lost or
 counted twice and nothing written is removed.
 
 State is kept as versions of feed lines: batch ``e`` writes the lines it brings,
-newer than any earlier version, under ``lines/batch=e``, partitioned by file name.
+newer than any earlier version, under ``lines/batch=e``.
 The current version of a line is its latest received_at over all batches. A
 batch looks up earlier versions by joining the state with its own (file_name,
-line_no) keys, which are bounded by the trigger size (one delivered file per
-batch by default); adaptive execution broadcasts them when their measured size
-allows, and dynamic partition pruning then reads only the state folders of the
-files the batch touches. The highest Route_ID handed out so far is kept in a one-row file per
-batch, so no batch scans the whole state for it.
+line_no) keys. Batches are bounded by size, not by number of files, so that many
+small files don't make many batches, each of which reads the state. The highest
+Route_ID handed out so far is kept in a one-row file per batch, so only the first
+batch scans the stored routes for it.
 """
 
 from __future__ import annotations
@@ -34,6 +33,7 @@ from airlint.operators.keys import (
 from airlint.operators.sequence import number_rows
 from airlint.operators.summary import ROUTE_KEYS, anomaly_summary_of_triples, triple_counts
 from airlint.schemas import AIRPORTS, FEED_SCHEMA, ROUTES
+from airlint.session import shared_dir
 from airlint.sources.attempts import committed_batches, new_attempt, read_batches
 from airlint.sources.feeds import parse_lines
 
@@ -41,15 +41,15 @@ LINE = ["file_name", "line_no"]
 ROUTE_FILE_COLUMNS = [c.name for c in ROUTES.file_columns]
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, batch_bytes: int = 64 << 20) -> DataFrame:
     """A feed as a stream with the file source; ``path`` is a folder or a glob.
 
-    Each micro-batch takes at most ``files_per_batch`` new files, which bounds what
-    one batch joins against the kept state.
+    Each micro-batch takes new files of up to ``batch_bytes`` together, and at least one,
+    which bounds what one batch joins against the kept state.
     """
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(path)
     )
 
@@ -109,19 +109,17 @@ class RouteIngest:
             prior = spark.createDataFrame([], "file_name string, line_no bigint, "
                                               "_prior_at timestamp_ntz, Route_ID bigint")
         marks = read_batches(spark, self.high_water_path, before=batch_id)
-        used = (marks.agg(F.max("high_water")).scalar() if marks is not None
-                else F.lit(None).cast("bigint"))
+        used = (marks.agg(F.max("high_water")) if marks is not None
+                else self.stored_routes.agg(F.coalesce(F.max("Route_ID"), F.lit(0)))).first()[0]
+        # Several steps below read these lines, which are parsed once.
+        shared_dir(spark)
         incoming = parsed.join(prior, LINE, "left").where(
             F.col("_prior_at").isNull() | (F.col("received_at") > F.col("_prior_at"))
-        )
-        start = F.greatest(
-            F.coalesce(used, F.lit(0)),
-            self.stored_routes.agg(F.coalesce(F.max("Route_ID"), F.lit(0))).scalar(),
-        )
+        ).checkpoint()
         known = incoming.where(F.col("Route_ID").isNotNull())
         fresh = number_rows(
             incoming.where(F.col("Route_ID").isNull()).drop("Route_ID"),
-            order=LINE, position="Route_ID", start=start,
+            order=LINE, position="Route_ID", start=used,
         )
         versions = known.unionByName(fresh).drop("_prior_at")
         flagged = flag_unmatched(
@@ -133,10 +131,10 @@ class RouteIngest:
             "accepted", ~(F.col("bad_airline") | F.col("bad_source") | F.col("bad_destination"))
         )
         lines = new_attempt(f"{self.lines_path}/batch={batch_id}")
-        flagged.write.mode("errorifexists").partitionBy("file_name").parquet(lines)
+        flagged.write.mode("errorifexists").parquet(lines)
         written = spark.read.parquet(lines)
         written.agg(
-            F.greatest(F.max("Route_ID"), F.coalesce(used, F.lit(0))).alias("high_water")
+            F.greatest(F.max("Route_ID"), F.lit(used).cast("bigint")).alias("high_water")
         ).write.mode("errorifexists").parquet(
             new_attempt(f"{self.high_water_path}/batch={batch_id}"))
         written.where(~F.col("accepted") | F.col("malformed")).select(

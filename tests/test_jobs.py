@@ -22,6 +22,7 @@ from airlint.plans import streams as ST
 from airlint.plans.common import ROUTE_KEYS, Network
 from airlint.plans.history import HISTORY, append_run
 from airlint.schemas import FEED_SCHEMA
+from airlint.sources.attempts import committed_batches
 from airlint.sources.results import read_result, same_rows, write_result
 from airlint.sources.tables import TableSet, read_table
 from airlint.streaming import feeds as SF
@@ -202,6 +203,15 @@ def test_airport_stream_equals_merge(spark):
     assert rows(ST.stream_airport_merge(spark, d)) == rows(I.merge_airports_feed(spark, d))
 
 
+def test_small_files_of_a_stream_share_a_batch(spark):
+    d = sf_dir(D)
+    folder, root = split_feed(spark, d, "airports", 3), tempfile.mkdtemp(prefix="merge-")
+    sink = SF.AirportMerge(root, read_table(spark, d, "airports"))
+    SF.run_stream(SF.read_feed_stream(spark, f"{folder}/part*"), sink, f"{root}/checkpoint")
+    assert list(committed_batches(spark, f"{root}/inserted")) == [0]
+    assert rows(sink.result(spark)) == rows(I.merge_airports_feed(spark, d))
+
+
 def test_hourly_arrivals_stream(spark):
     out = ST.stream_feed_arrivals_hourly(spark, sf_dir(D))
     assert out.count() >= 1
