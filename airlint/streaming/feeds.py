@@ -206,10 +206,11 @@ class SummaryKeeper:
             prior = spark.createDataFrame(
                 [], "file_name string, line_no bigint, _prior_at timestamp_ntz, "
                 + ", ".join(f"_prior_{k} bigint" for k in ROUTE_KEYS))
+        shared_dir(spark)
         newer = parsed.join(prior, LINE, "left").where(
-            F.col("_prior_at").isNull() | (F.col("received_at") > F.col("_prior_at")))
-        newer.select(*LINE, *ROUTE_KEYS, "received_at").write.mode("errorifexists").partitionBy(
-            "file_name").parquet(new_attempt(f"{self.root}/lines/batch={batch_id}"))
+            F.col("_prior_at").isNull() | (F.col("received_at") > F.col("_prior_at"))).checkpoint()
+        newer.select(*LINE, *ROUTE_KEYS, "received_at").write.mode("errorifexists").parquet(
+            new_attempt(f"{self.root}/lines/batch={batch_id}"))
         added = newer.select(*ROUTE_KEYS, F.lit(1).alias("_d"))
         removed = newer.where(F.col("_prior_at").isNotNull()).select(
             *[F.col(f"_prior_{k}").alias(k) for k in ROUTE_KEYS], F.lit(-1).alias("_d"))
