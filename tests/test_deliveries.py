@@ -116,3 +116,15 @@ def test_changed_findings_add_up(spark):
         before = D.check_flags(stored.routes, stored.airports, stored.airlines).where(flag).count()
         after = D.check_flags(*(tables.read(t) for t in ("routes", "airports", "airlines"))).where(flag).count()
         assert before + changes.get((check, "new"), 0) - changes.get((check, "fixed"), 0) == after
+
+
+def test_flags_join_short_key_lists_without_moving_the_routes(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        stored = J._stored(spark, sf_dir("sf0.01"))
+        plan = D.check_flags(stored.routes, stored.airports, stored.airlines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "Join" in line and "_bad_" in line]
+    assert len(joins) == 3 and all("BroadcastHashJoin" in line for line in joins)
