@@ -8,6 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from airlint.operators import graph as G
 from airlint.operators.keys import enforce_primary_key
 from airlint.plans import checks as K
 from airlint.plans import ingest as I
@@ -87,3 +88,15 @@ def test_hot_keys_are_split_when_keys_are_enforced(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_scores_are_sent_to_links_that_stay_in_place(spark):
+    links = G._by_source(spark.range(1000).selectExpr("id % 40 AS src", "id % 50 AS dst", "0.1D AS share"), 4)
+    scores = spark.range(50).selectExpr("id AS node", "0.02D AS score").checkpoint()
+    incoming = G._incoming(links, scores)
+    assert incoming.count() == 50
+    plan = incoming._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    # One exchange for the scores, one for the sums.
+    assert incoming._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 2
+    links.unpersist()
