@@ -76,7 +76,7 @@ ANOMALY_SUMMARY_SQL = _summary_sql(ANOMALY_COUNTS_SQL, _outlier_sql())
 def anomaly_summary_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-row summary over the routes that foreign-key enforcement would keep."""
     n = network(spark, data_dir)
-    kept = enforce_foreign_keys(n.routes, n.airports, n.airlines).accepted
+    kept = enforce_foreign_keys(n.routes.select(*ROUTE_KEYS), n.airports, n.airlines).accepted
     return S.anomaly_summary(kept, n.airports, n.airlines)
 
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlint.operators import graph as G
-from airlint.operators.keys import enforce_primary_key
+from airlint.operators.keys import enforce_foreign_keys, enforce_primary_key
 from airlint.plans import checks as K
 from airlint.plans import ingest as I
 from airlint.plans import ranking as R
 from airlint.plans import summary as S
+from airlint.plans.common import network
 from conftest import sf_dir
 
 
@@ -90,6 +91,17 @@ def test_hot_keys_are_split_when_keys_are_enforced(spark):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def test_routes_are_not_sorted_for_short_key_lists(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+        n = network(spark, sf_dir("sf0.01"))
+        plan = plan_of(enforce_foreign_keys(n.routes, n.airports, n.airlines).accepted)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_scores_are_sent_to_links_that_stay_in_place(spark):
     links = G._by_source(spark.range(1000).selectExpr("id % 40 AS src", "id % 50 AS dst", "0.1D AS share"), 4)
     scores = spark.range(50).selectExpr("id AS node", "0.02D AS score").checkpoint()
