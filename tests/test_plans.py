@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airlint.operators import graph as G
 from airlint.operators.keys import enforce_foreign_keys, enforce_primary_key
+from airlint.operators.sequence import number_rows
 from airlint.plans import checks as K
 from airlint.plans import ingest as I
 from airlint.plans import ranking as R
@@ -112,3 +113,8 @@ def test_scores_are_sent_to_links_that_stay_in_place(spark):
     # One exchange for the scores, one for the sums.
     assert incoming._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 2
     links.unpersist()
+
+
+def test_numbered_rows_lie_in_columnar_files(spark):
+    plan = plan_of(number_rows(spark.range(100).withColumnRenamed("id", "k"), order=["k"]))
+    assert "Scan parquet" in plan and "ExistingRDD" not in plan
