@@ -238,3 +238,22 @@ def test_outliers_read_their_input_once(spark):
     assert read.value == 1000
     assert with_global_stats(group_counts(rows, "g", "n"), "n").count() == 501
     assert read.value == 2000
+
+
+def test_growing_summary_equals_the_summary_of_all_routes(spark):
+    from airlint.operators.summary import ROUTE_KEYS, GrowingSummary, anomaly_summary
+
+    rnd = random.Random(3)
+    schema = ", ".join(f"{k} bigint" for k in ROUTE_KEYS)
+    batches = [spark.createDataFrame([tuple(rnd.choice([None, 0, 1, 2, 3, 4, 5]) for _ in ROUTE_KEYS) for _ in range(n)], schema)
+               for n in (60, 0, 40, 90)]
+    airlines = spark.range(1, 4).withColumnRenamed("id", "Airline_ID")
+    growing, routes = GrowingSummary(batches[0]), batches[0]
+    for i, batch in enumerate(batches):
+        # Parents come in too.
+        airports = spark.range(1, 2 + i).withColumnRenamed("id", "Airport_ID")
+        if i:
+            growing.add(batch)
+            routes = routes.unionByName(batch)
+        assert growing.summary(airports, airlines).collect() == anomaly_summary(routes, airports, airlines).collect()
+    growing.close()
