@@ -154,6 +154,13 @@ def test_mix_takes_its_share_of_many_small_sources(spark):
     assert all(abs(n - target) <= 0.5 for (_, target), n in taken.items())
 
 
+def test_mixing_texts_takes_one_python_step(spark):
+    """Each Python step of a stage has workers of its own, and they keep their memory for as long as the session runs."""
+    docs = spark.range(20).selectExpr("id doc_id", "concat(' a  b', id, ' c ') text", "concat('s', id % 2) source")
+    plan = mixed_texts(mix_sources(docs))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EvalPython") == 1 and "LogicalRDD" not in plan
+
+
 def test_mixed_texts_are_unbroken_runs_in_shards(spark):
     # Made-up documents whose words tell where they stood.
     texts = {i: f" {i}.0" + "".join(f"  {i}.{w}" for w in range(1, 50 + 37 * i)) + "\n" for i in range(40)}
